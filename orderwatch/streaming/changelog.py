@@ -1,0 +1,59 @@
+"""Per-batch commits for streaming jobs, so a restart neither loses nor repeats input.
+
+Each micro-batch writes its rows to ``<table>/batch=<id>/attempt=<uuid>``; the
+write is committed when Spark's writer leaves its ``_SUCCESS`` marker.  A batch
+that is replayed after a restart finds its committed attempt and writes
+nothing; an attempt cut short by a crash has no marker and is never read.
+Readers take one committed attempt per batch, so every input row is counted
+exactly once, together with the stream's own checkpoint of source offsets.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
+    """``{batch_id: path}`` of the committed attempt of every batch."""
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return {}
+    out = {}
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch=")):
+            continue
+        attempts = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(batch.getPath())
+            if a.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if attempts:
+            out[int(name.split("=", 1)[1])] = attempts[0]
+    return out
+
+
+def commit_batch(df: DataFrame, table: str, batch_id: int) -> bool:
+    """Write one batch's rows unless that batch is already committed."""
+    spark = df.sparkSession
+    if batch_id in committed_attempts(spark, table):
+        return False
+    path = f"{table.rstrip('/')}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return True
+
+
+def read_committed(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """All committed rows (of batches before ``before`` if given)."""
+    paths = [p for b, p in sorted(committed_attempts(spark, table).items()) if before is None or b < before]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
