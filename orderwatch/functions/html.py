@@ -37,7 +37,7 @@ BLOCK = CLOSES_P | frozenset({"tr", "td", "th", "body", "html", "br"})
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "parent", "children", "index", "n_elements", "hidden")
+    __slots__ = ("tag", "attrs", "parent", "children", "index", "n_elements", "hidden", "pre", "end", "lookup")
 
     def __init__(self, tag, attrs, parent):
         self.tag = tag
@@ -47,6 +47,9 @@ class Node:
         self.index = 0
         self.n_elements = 0
         self.hidden = False
+        self.pre = 0
+        self.end = 0
+        self.lookup = None
 
     def classes(self):
         return (self.attrs.get("class") or "").split()
@@ -136,11 +139,38 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(html: str) -> Node:
-    """Build the repaired element tree of one page."""
+    """Build the repaired element tree of one page, indexed for selection."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
-    return builder.root
+    root = builder.root
+    _index(root)
+    return root
+
+
+def _index(root: Node) -> None:
+    """Number elements in document order (``pre``; ``end`` is the last number in
+    the subtree) and list them by tag and by class, so a selector only visits
+    the elements that can match its last step."""
+    by_tag, by_class, order = {}, {}, []
+    todo = [root]
+    while todo:
+        node = todo.pop()
+        if node is not root:
+            node.pre = len(order)
+            order.append(node)
+            by_tag.setdefault(node.tag, []).append(node)
+            for c in set(node.classes()):
+                by_class.setdefault(c, []).append(node)
+        todo.extend(reversed(node.elements()))
+    for node in reversed(order):
+        node.end = node.pre
+        for child in reversed(node.children):
+            if isinstance(child, Node):
+                node.end = child.end
+                break
+    root.pre, root.end = -1, len(order) - 1
+    root.lookup = (by_tag, by_class, order)
 
 
 # -- selectors ---------------------------------------------------------
@@ -228,11 +258,33 @@ def iter_elements(scope: Node):
         todo.extend(reversed(node.elements()))
 
 
+def _root_of(node: Node) -> Node:
+    while node.parent is not None:
+        node = node.parent
+    return node
+
+
 def select(scope: Node, steps, first=False):
     """Descendants of ``scope`` matching a compiled selector, in document order."""
     last = len(steps) - 1
+    root = _root_of(scope)
+    if root.lookup is None:
+        _index(root)
+    by_tag, by_class, order = root.lookup
+    tag, classes = steps[last][1][0], steps[last][1][1]
+    if classes:
+        candidates = by_class.get(classes[0], [])
+    elif tag is not None:
+        candidates = by_tag.get(tag, [])
+    else:
+        candidates = order
+    lo, hi = scope.pre, scope.end
     found = []
-    for node in iter_elements(scope):
+    for node in candidates:
+        if node.pre <= lo:
+            continue
+        if node.pre > hi:
+            break
         if _matches(node, steps, last):
             if first:
                 return [node]

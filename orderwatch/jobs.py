@@ -180,15 +180,13 @@ def listing_page_urls(spark, base):
 
 
 def take_until_empty_page(spark, base):
-    parsed = _parsed_listing(spark, base)
-    kept = L.take_until_empty_page(L.listing_page_urls(parsed), parsed)
-    return kept.select("page_no", "url", F.col("n_entries").alias("entries"))
+    scoped = L.scoped_listing(_parsed_listing(spark, base))
+    return L.take_until_empty_page(scoped).select("page_no", "url", F.col("n_entries").alias("entries"))
 
 
 def take_until_cutoff(spark, base):
-    parsed = _parsed_listing(spark, base)
-    kept = L.take_until_empty_page(L.listing_page_urls(parsed), parsed)
-    return L.take_until_cutoff(kept).select("page_no", "pos", "date_raw", "href")
+    scoped = L.scoped_listing(_parsed_listing(spark, base))
+    return L.take_until_cutoff(scoped).select("page_no", "pos", "date_raw", "href")
 
 
 def resolve_links(spark, base):

@@ -6,10 +6,10 @@ entries, and entries are taken in page and document order until the first one
 dated at or before the cutoff (a take-while, not a filter: newer entries after
 an old one are not read).
 
-Both stops are computed as per-listing aggregates (the first empty page, the
-first stopping entry) and joined back on the listing, so no single task has to
-walk a whole listing in order.  Ordinals come from per-page counts, a table with
-one row per page.
+Each page finds its own candidate stop inside its row; the listing's stop is an
+aggregate with one row per listing, joined back by broadcast, so no task has to
+walk a whole listing's entries in order.  Ordinals come from a window over the
+pages of a listing, which is small next to its entries.
 """
 
 from __future__ import annotations
@@ -83,72 +83,79 @@ def listing_page_urls(parsed: DataFrame, site=CONSUMER_BUREAU) -> DataFrame:
     )
 
 
-def take_until_empty_page(page_urls: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Pages before the first one with no entries (or no snapshot), with their entries."""
-    pages = page_urls.join(parsed.select("url", "entries"), "url", "left").withColumn(
+def listing_pages(page_urls: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Pages 1..count with their entries (null without a snapshot) and entry count."""
+    return page_urls.join(parsed.select("url", "entries"), "url", "left").withColumn(
         "n_entries", F.coalesce(F.size("entries"), F.lit(0)).cast("int")
     )
-    stop = pages.groupBy("listing").agg(
-        F.min(F.when(F.col("n_entries") == 0, F.col("page_no"))).alias("stop_page")
-    )
-    return (
-        pages.join(stop, "listing")
-        .where(F.col("stop_page").isNull() | (F.col("page_no") < F.col("stop_page")))
-        .drop("stop_page")
+
+
+def _dated_entries():
+    """Each page's entries with their position, undated ones left out."""
+    indexed = F.transform(
+        F.coalesce(F.col("entries"), F.array().cast(ENTRIES.spark_type())),
+        lambda e, i: F.struct((i + 1).cast("int").alias("pos"), e["date_raw"].alias("date_raw"), e["href"].alias("href")),
     )
+    return F.filter(indexed, lambda x: x["date_raw"].isNotNull())
+
 
+def scope_listing(pages: DataFrame, cutoff: str = LISTING_CUTOFF) -> DataFrame:
+    """Per page: ``kept`` entries (in order) and ``offset``, the number of kept
+    entries on earlier pages; ``stop_page`` is the first page without entries.
 
-def take_until_cutoff(kept_pages: DataFrame, cutoff: str = LISTING_CUTOFF) -> DataFrame:
-    """Entries of the kept pages, in order, up to the first dated at or before the
-    cutoff (compared as text); undated entries are skipped."""
-    entries = (
-        kept_pages.select("listing", "page_no", F.posexplode("entries").alias("p", "e"))
-        .select(
-            "listing", "page_no", (F.col("p") + 1).cast("int").alias("pos"),
-            "e.date_raw", "e.href",
-        )
-        .where(F.col("date_raw").isNotNull())
+    Reading stops before the first page without entries, and at the first dated
+    entry at or before the cutoff.  Each page's candidate stop is found inside
+    its row; the listing's stop is the least of them, one aggregate row per
+    listing joined back by broadcast.  Offsets come from a window over the
+    pages (not the entries) of a listing.
+    """
+    dated = _dated_entries()
+    first_old = F.get(F.filter(dated, lambda x: x["date_raw"] <= F.lit(cutoff)), 0)["pos"]
+    per_page = pages.withColumn("_dated", dated).withColumn(
+        "_stop",
+        F.when(F.col("n_entries") == 0, F.struct(F.col("page_no"), F.lit(0).alias("pos"))).when(
+            first_old.isNotNull(), F.struct(F.col("page_no"), first_old.alias("pos"))
+        ),
     )
-    stops = entries.groupBy("listing").agg(
-        F.min(
-            F.when(F.col("date_raw") <= F.lit(cutoff), F.struct("page_no", "pos"))
-        ).alias("stop")
+    stops = per_page.groupBy("listing").agg(
+        F.min("_stop").alias("stop"),
+        F.min(F.when(F.col("n_entries") == 0, F.col("page_no"))).alias("stop_page"),
     )
+    with_stop = per_page.join(F.broadcast(stops), "listing")
+    kept = F.filter(
+        "_dated",
+        lambda x: F.col("stop").isNull() | (F.struct(F.col("page_no"), x["pos"]) < F.col("stop")),
+    )
+    before = Window.partitionBy("listing").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        entries.join(stops, "listing")
-        .where(
-            F.col("stop").isNull()
-            | (F.struct("page_no", "pos") < F.col("stop"))
-        )
-        .drop("stop")
+        with_stop.withColumn("kept", kept)
+        .withColumn("offset", F.coalesce(F.sum(F.size("kept")).over(before), F.lit(0)).cast("int"))
+        .drop("_dated", "_stop", "stop")
     )
 
 
-def number_in_order(entries: DataFrame) -> DataFrame:
-    """Add ``ordinal`` (from 1) in (page_no, pos) order within each listing.
+def take_until_empty_page(scoped: DataFrame) -> DataFrame:
+    """Pages before the first page without entries (all pages if none is empty)."""
+    return scoped.where(F.col("stop_page").isNull() | (F.col("page_no") < F.col("stop_page")))
 
-    Offsets come from a per-page count table; within a page, entries are ranked
-    by position.  No step orders a whole listing in one task.
-    """
-    per_page = entries.groupBy("listing", "page_no").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("listing").orderBy("page_no").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = per_page.select(
-        "listing", "page_no", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
+
+def take_until_cutoff(scoped: DataFrame) -> DataFrame:
+    """``listing, page_no, pos, date_raw, href, ordinal`` of the kept entries."""
+    return scoped.select("listing", "page_no", "offset", F.posexplode("kept").alias("i", "e")).select(
+        "listing", "page_no", "e.pos", "e.date_raw", "e.href",
+        (F.col("offset") + F.col("i") + 1).cast("int").alias("ordinal"),
     )
-    in_page = Window.partitionBy("listing", "page_no").orderBy("pos")
-    return entries.join(offsets, ["listing", "page_no"]).withColumn(
-        "ordinal", (F.col("offset") + F.row_number().over(in_page)).cast("int")
-    ).drop("offset")
+
+
+def scoped_listing(parsed: DataFrame, site=CONSUMER_BUREAU, cutoff: str = LISTING_CUTOFF) -> DataFrame:
+    return scope_listing(listing_pages(listing_page_urls(parsed, site), parsed), cutoff)
 
 
 def order_links(fetches: DataFrame, site=CONSUMER_BUREAU, cutoff: str = LISTING_CUTOFF, parsed=None) -> DataFrame:
     """``ordinal, link, page_no, pos, date_raw``: in-scope order links in listing order."""
-    # Parsed listing pages feed three branches; compute them once.
+    # Parsed listing pages feed two branches (the page count and the pages); compute them once.
     parsed = materialize(parse_listing_pages(fetches, site)) if parsed is None else parsed
-    kept = take_until_empty_page(listing_page_urls(parsed, site), parsed)
-    entries = take_until_cutoff(kept, cutoff)
-    return number_in_order(entries).select(
+    entries = take_until_cutoff(scoped_listing(parsed, site, cutoff))
+    return entries.select(
         "ordinal", resolve_link(F.col("href"), site.root).alias("link"), "page_no", "pos", "date_raw"
     )
