@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer, SQLTransformer, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,27 +86,50 @@ def institution_penalty_totals(details: DataFrame, cutoff: str = CUTOFF_DATE) ->
 
 # -- learned product types -------------------------------------------------
 
-def _featurizer(num_features: int):
+def _featurizer(vocab_size: int, min_df: int):
+    """Words and word pairs of the description, present or absent."""
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"\W+", toLowercase=True),
-            HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
-            IDF(inputCol="_tf", outputCol="features", minDocFreq=1),
+            NGram(n=2, inputCol="_tokens", outputCol="_pairs"),
+            SQLTransformer(statement="SELECT *, concat(_tokens, _pairs) AS _terms FROM __THIS__"),
+            CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=vocab_size, minDF=min_df, binary=True),
         ]
     )
 
 
-def train_product_models(labelled: DataFrame, num_features: int = 1 << 16, reg: float = 0.01):
-    """One logistic regression per product type seen in ``labelled`` (``url,
-    description, labels``).  Returns ``(featurizer, {product: model})``."""
+def train_product_models(labelled: DataFrame, top_terms: int = 10, vocab_size: int = 1 << 18, min_df: int = 2):
+    """One model per product type seen in ``labelled`` (``url, description, labels``).
+
+    Each product keeps the ``top_terms`` terms most associated with it (chi-squared
+    test) and fits a class-weighted Bernoulli naive Bayes on them, so the few
+    telling words outweigh the rest of the prose.  The vocabulary is capped at
+    ``vocab_size`` terms.  Returns ``(featurizer, {product: (selector, model)})``.
+    """
     data = labelled.withColumn("_text", F.coalesce("description", F.lit("")))
-    featurizer = _featurizer(num_features).fit(data)
+    featurizer = _featurizer(vocab_size, min_df).fit(data)
     feats = materialize(featurizer.transform(data).select("url", "labels", "features"))
-    products = [r["p"] for r in feats.select(F.explode("labels").alias("p")).distinct().orderBy("p").collect()]
+    n = feats.count()
+    counts = feats.select(F.explode("labels").alias("p")).groupBy("p").count().orderBy("p").collect()
     models = {}
-    for product in products:
-        train = feats.withColumn("label", F.array_contains("labels", product).cast("double"))
-        models[product] = LogisticRegression(maxIter=50, regParam=reg).fit(train)
+    for row in counts:
+        product, pos = row["p"], row["count"]
+        train = feats.withColumn("label", F.array_contains("labels", product).cast("double")).withColumn(
+            "weight",
+            F.when(F.col("label") == 1, F.lit(n / (2.0 * pos))).otherwise(F.lit(n / (2.0 * max(n - pos, 1)))),
+        )
+        selector = (
+            UnivariateFeatureSelector(featuresCol="features", outputCol="_selected", labelCol="label",
+                                      selectionMode="numTopFeatures")
+            .setFeatureType("categorical")
+            .setLabelType("categorical")
+            .setSelectionThreshold(top_terms)
+            .fit(train)
+        )
+        model = NaiveBayes(featuresCol="_selected", weightCol="weight", modelType="bernoulli").fit(
+            selector.transform(train)
+        )
+        models[product] = (selector, model)
     return featurizer, models
 
 
@@ -116,8 +139,8 @@ def score_products(featurizer, models, rows: DataFrame) -> DataFrame:
         featurizer.transform(rows.withColumn("_text", F.coalesce("description", F.lit("")))).select("url", "features")
     )
     scored = None
-    for product, model in models.items():
-        part = model.transform(feats).select(
+    for product, (selector, model) in models.items():
+        part = model.transform(selector.transform(feats)).select(
             "url", F.lit(product).alias("product"),
             vector_to_array(F.col("probability"))[1].alias("probability"),
         )
