@@ -200,7 +200,7 @@ def order_links(spark, base):
 
 def attach_page(spark, base):
     fetches = _fetches(spark, base)
-    links = L.order_links(fetches).select("ordinal", "link")
+    links = materialize(L.order_links(fetches).select("ordinal", "link"))
     wanted = links.select(F.col("link").alias("url")).distinct()
     snaps = latest_snapshots(fetches.join(wanted, "url", "left_semi")).select(
         F.col("url").alias("link"), "page_key", "fetched_at"

@@ -77,7 +77,8 @@ def consumer_bureau_rows(fetches: DataFrame, site=CONSUMER_BUREAU, cutoff: str =
     pages that some in-scope link points to are parsed.
     """
     parsed_listing = materialize(parse_listing_pages(fetches, site))
-    links = order_links(fetches, site, cutoff, parsed=parsed_listing)
+    # The in-scope links (one row per listing entry) feed two branches.
+    links = materialize(order_links(fetches, site, cutoff, parsed=parsed_listing))
     wanted = links.select(F.col("link").alias("url")).distinct()
     # Drop fetches of unlinked pages before the snapshot shuffle.
     snaps = latest_snapshots(fetches.where(is_detail_url(site=site)).join(wanted, "url", "left_semi"))
