@@ -29,6 +29,7 @@ from orderwatch.plans import consumer_bureau as CB
 from orderwatch.plans import monitoring as M
 from orderwatch.plans import products as P
 from orderwatch.plans import reserve_board as RB
+from orderwatch.plans import review as V
 from orderwatch.plans import union as U
 from orderwatch.session import materialize, work_dir
 from orderwatch.sources import exports as X
@@ -416,6 +417,41 @@ def penalty_quantiles_approx(spark, base):
     return U.penalty_quantiles_approx(_actions(spark, base))
 
 
+# -- review across regulators --------------------------------------------------------------
+
+def _frb_rows(spark, base):
+    return RB.register_press_rows(_register(spark, base), _fetches(spark, base))
+
+
+def press_product_types(spark, base):
+    return V.press_product_types(
+        _frb_rows(spark, base),
+        A.fdic_in_scope(read_table(spark, base, "fdic_export")),
+        A.occ_in_scope(read_table(spark, base, "occ_export"), read_table(spark, base, "occ_documents")),
+        read_table(spark, base, "product_terms"),
+    )
+
+
+def penalty_vs_register_amounts(spark, base):
+    return V.penalty_vs_register_amounts(
+        _frb_rows(spark, base),
+        A.fdic_in_scope(read_table(spark, base, "fdic_export")),
+        A.occ_in_scope(read_table(spark, base, "occ_export"), read_table(spark, base, "occ_documents")),
+    )
+
+
+def remediation_queue(spark, base):
+    fetches = _fetches(spark, base)
+    register = _register(spark, base)
+    return V.remediation_queue(
+        CB.consumer_bureau_rows(fetches),
+        RB.register_press_rows(register, fetches),
+        register,
+        read_table(spark, base, "fdic_export"),
+        read_table(spark, base, "occ_export"),
+    )
+
+
 # -- products ------------------------------------------------------------------------------
 
 def summarize_product_types(spark, base):

@@ -30,20 +30,24 @@ def clean_terms(terms: DataFrame) -> DataFrame:
     )
 
 
-def match_terms(texts: DataFrame, terms: DataFrame, text: str = "description", key: str = "url") -> DataFrame:
-    """``key, product`` for every dictionary term found (any case) in a text."""
+def match_terms(texts: DataFrame, terms: DataFrame, text: str = "description", key="url") -> DataFrame:
+    """``key, product`` for every dictionary term found (any case) in a text.
+
+    ``key`` is a column name or a list of them.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
     dictionary = materialize(clean_terms(terms))
-    lowered = texts.select(key, F.lower(F.col(text)).alias("_t")).where(F.col("_t").isNotNull())
+    lowered = texts.select(*keys, F.lower(F.col(text)).alias("_t")).where(F.col("_t").isNotNull())
     found = F.col("_t").contains(F.col("term"))
     if dictionary.count() <= BROADCAST_TERMS:
-        return lowered.join(F.broadcast(dictionary), found).select(key, "product")
+        return lowered.join(F.broadcast(dictionary), found).select(*keys, "product")
     short = dictionary.where(F.length("term") < GRAM)
     long_ = dictionary.where(F.length("term") >= GRAM).withColumn("_g", F.substring("term", 1, GRAM))
     grams = lowered.select(
-        key, "_t", F.explode(F.sequence(F.lit(1), F.greatest(F.length("_t") - GRAM + 1, F.lit(1)))).alias("_i")
-    ).select(key, "_t", F.substring("_t", F.col("_i"), GRAM).alias("_g")).distinct()
-    by_gram = grams.join(long_, "_g").where(found).select(key, "product")
-    by_short = lowered.join(F.broadcast(short), found).select(key, "product")
+        *keys, "_t", F.explode(F.sequence(F.lit(1), F.greatest(F.length("_t") - GRAM + 1, F.lit(1)))).alias("_i")
+    ).select(*keys, "_t", F.substring("_t", F.col("_i"), GRAM).alias("_g")).distinct()
+    by_gram = grams.join(long_, "_g").where(found).select(*keys, "product")
+    by_short = lowered.join(F.broadcast(short), found).select(*keys, "product")
     return by_gram.unionByName(by_short)
 
 
