@@ -41,3 +41,29 @@ def test_classifier_output_shape(spark, sf01):
     assert all(r["predicted"] == (r["probability"] >= 0.5) for r in rows)
     unlabelled = jobs._details(spark, sf01, ("products",)).where("products is null").count()
     assert len({r["url"] for r in rows}) == unlabelled
+
+
+def test_large_dictionary_paths_match_brute_force(spark, monkeypatch):
+    texts = [
+        ("u1", "Home loan and HOME LOANS; credit-card fees"),
+        ("u2", None),
+        ("u3", "ok"),
+        ("u4", "Überziehung: a fee on ÜBERZIEHUNG"),
+        ("u5", "loanloan"),
+        ("u6", ""),
+    ]
+    terms = [
+        ("home loan", "Mortgages"), ("loan", "Loans"), ("credit-card", "Cards"), ("ok", "Short"),
+        ("o", "Letter"), ("überziehung", "Overdraft"), ("fee", "Fees"), ("anlo", "Inner"), ("zzz", "None"),
+    ]
+    details = spark.createDataFrame(texts, "url string, description string")
+    dictionary = spark.createDataFrame(terms, "term string, product string")
+    want = {
+        url: sorted({p for t, p in terms if t in text.lower()}) if text is not None else []
+        for url, text in texts
+    }
+    for nested, broadcast in ((1_000, 1_000), (0, 1_000), (0, 0)):
+        monkeypatch.setattr(P, "NESTED_LOOP_TERMS", nested)
+        monkeypatch.setattr(P, "BROADCAST_TERMS", broadcast)
+        got = {r["url"]: r["products"] for r in P.summarize_product_types(details, dictionary).collect()}
+        assert got == want, (nested, broadcast)
