@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     # Pages can be a megabyte each; keep Arrow batches to the Python workers small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Stored page files live in one folder per fetch; let a filtered fetch list
+    # prune the folders read even when the join is not a broadcast one.
+    "spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

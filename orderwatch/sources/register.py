@@ -69,21 +69,6 @@ def scan_register(spark: SparkSession, path: str, row_number_column: str = "row_
     return df
 
 
-def write_register_csv(df: DataFrame, path: str) -> None:
-    """Write a register as one CSV file with a header, quoting every field so
-    white space, quotes and line breaks survive the round trip."""
-    (
-        df.coalesce(1)
-        .write.mode("errorifexists")
-        .option("header", "true")
-        .option("quoteAll", "true")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
-
-
 def _register_select(columns=REGISTER_COLUMNS) -> str:
     return ", ".join("row_no" if c == "row_no" else f"{na(c)} AS {c}" for c in columns)
 
