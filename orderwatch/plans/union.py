@@ -126,13 +126,15 @@ def institution_alias_groups(actions: DataFrame) -> DataFrame:
     combining, so a form shared by a huge number of names costs one row per map
     task; state is checkpointed every round to keep the lineage short.
     """
-    names = (
+    # The distinct names are computed once; the upstream plan (page parsing and
+    # the four regulators' scopes) is not run again for the edges or labels.
+    names = materialize(
         actions.select(strip_ws(F.col("institution")).alias("name"))
         .where(F.col("name").isNotNull() & (F.col("name") != ""))
         .distinct()
     )
     edges = materialize(names.select("name", F.explode(name_forms(F.col("name"))).alias("form")))
-    labels = materialize(names.select("name", F.col("name").alias("label")))
+    labels = names.select("name", F.col("name").alias("label"))
     while True:
         form_label = edges.join(labels, "name").groupBy("form").agg(F.min("label").alias("label"))
         proposed = edges.join(form_label, "form").groupBy("name").agg(F.min("label").alias("proposal"))
