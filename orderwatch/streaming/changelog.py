@@ -6,6 +6,14 @@ that is replayed after a restart finds its committed attempt and writes
 nothing; an attempt cut short by a crash has no marker and is never read.
 Readers take one committed attempt per batch, so every input row is counted
 exactly once, together with the stream's own checkpoint of source offsets.
+
+A table whose rows fold per key (latest per URL, least first sighting and
+summed counts per link) can be compacted: the fold of every batch up to ``n``
+is written once as ``<table>/base=<n>/attempt=<uuid>``, committed the same way.
+Readers then start from the newest committed base and read only the batches
+after it, so a long-running stream's per-batch reads stay bounded by the batches
+since the last compaction rather than its whole history.  Nothing is deleted:
+folded batches are simply no longer read.
 """
 
 from __future__ import annotations
@@ -21,26 +29,37 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
-    """``{batch_id: path}`` of the committed attempt of every batch."""
+def _committed(spark: SparkSession, table: str, prefix: str) -> dict[int, str]:
+    """``{id: path}`` of the committed attempt of every ``<prefix>=<id>`` folder."""
     fs, root = _fs(spark, table)
     if not fs.exists(root):
         return {}
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     out = {}
-    for batch in fs.listStatus(root):
-        name = batch.getPath().getName()
-        if not (batch.isDirectory() and name.startswith("batch=")):
+    for entry in fs.listStatus(root):
+        name = entry.getPath().getName()
+        if not (entry.isDirectory() and name.startswith(prefix + "=")):
             continue
         attempts = sorted(
             a.getPath().toString()
-            for a in fs.listStatus(batch.getPath())
-            if a.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+            for a in fs.listStatus(entry.getPath())
+            if a.isDirectory() and fs.exists(hadoop_path(a.getPath(), "_SUCCESS"))
         )
         if attempts:
             out[int(name.split("=", 1)[1])] = attempts[0]
     return out
 
 
+def committed_attempts(spark: SparkSession, table: str) -> dict[int, str]:
+    """``{batch_id: path}`` of the committed attempt of every batch."""
+    return _committed(spark, table, "batch")
+
+
+def committed_bases(spark: SparkSession, table: str) -> dict[int, str]:
+    """``{last_batch_id: path}`` of every committed compaction."""
+    return _committed(spark, table, "base")
+
+
 def commit_batch(df: DataFrame, table: str, batch_id: int) -> bool:
     """Write one batch's rows unless that batch is already committed."""
     spark = df.sparkSession
@@ -52,8 +71,36 @@ def commit_batch(df: DataFrame, table: str, batch_id: int) -> bool:
 
 
 def read_committed(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
-    """All committed rows (of batches before ``before`` if given)."""
-    paths = [p for b, p in sorted(committed_attempts(spark, table).items()) if before is None or b < before]
+    """All committed rows (of batches before ``before`` if given): the newest
+    usable compaction, if any, and the batches after it."""
+    usable = [b for b in committed_bases(spark, table) if before is None or b < before]
+    start = max(usable) if usable else None
+    paths = [committed_bases(spark, table)[start]] if start is not None else []
+    paths += [
+        p for b, p in sorted(committed_attempts(spark, table).items())
+        if (start is None or b > start) and (before is None or b < before)
+    ]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def compact(spark: SparkSession, table: str, schema: str, fold) -> int | None:
+    """Write ``fold`` of every committed row as a new base and return the last
+    batch id it covers (None when there is nothing to fold).
+
+    ``fold`` reduces rows to one per key and must accept its own output, so a
+    base and the batches after it fold to the same table as all the batches.
+    Safe to run while the stream commits: a batch committed meanwhile has a
+    higher id and is read after the base.
+    """
+    batches = committed_attempts(spark, table)
+    if not batches:
+        return None
+    last = max(batches)
+    if last in committed_bases(spark, table):
+        return last
+    rows = read_committed(spark, table, schema, before=last + 1)
+    path = f"{table.rstrip('/')}/base={last:012d}/attempt={uuid.uuid4().hex}"
+    fold(rows).write.mode("errorifexists").parquet(path)
+    return last

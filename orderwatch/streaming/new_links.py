@@ -18,7 +18,7 @@ from orderwatch.functions.links import resolve_link
 from orderwatch.operators.extract import Field, Records, extract_fields
 from orderwatch.session import work_dir
 from orderwatch.sources.pages import is_listing_url, is_successful
-from orderwatch.streaming.changelog import commit_batch, read_committed
+from orderwatch.streaming.changelog import commit_batch, compact, read_committed
 from orderwatch.streaming.page_refresh import fetch_stream
 
 LINK_SCHEMA = "link string, first_seen timestamp, sightings bigint"
@@ -48,14 +48,21 @@ def _entry_hrefs(fetches: DataFrame) -> DataFrame:
     return parsed.select("page_key", "fetched_at", F.transform("entries", lambda e: e["href"]).alias("hrefs"))
 
 
-def links_table(spark: SparkSession, table: str) -> DataFrame:
-    return (
-        read_committed(spark, table, LINK_SCHEMA)
-        .groupBy("link")
-        .agg(F.min("first_seen").alias("first_seen"), F.sum("sightings").cast("bigint").alias("sightings"))
+def _fold_links(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("link").agg(
+        F.min("first_seen").alias("first_seen"), F.sum("sightings").cast("bigint").alias("sightings")
     )
 
 
+def links_table(spark: SparkSession, table: str) -> DataFrame:
+    return _fold_links(read_committed(spark, table, LINK_SCHEMA))
+
+
+def compact_links(spark: SparkSession, table: str) -> int | None:
+    """Fold the committed batches into one row per link as a new base."""
+    return compact(spark, table, LINK_SCHEMA, _fold_links)
+
+
 def start_new_links(source: DataFrame, table: str, checkpoint: str, trigger_available_now: bool = True):
     def apply(batch: DataFrame, batch_id: int) -> None:
         commit_batch(batch_sightings(batch), table, batch_id)

@@ -15,21 +15,30 @@ from pyspark.sql import functions as F
 
 from orderwatch.session import work_dir
 from orderwatch.sources.pages import latest_snapshots
-from orderwatch.streaming.changelog import commit_batch, read_committed
+from orderwatch.streaming.changelog import commit_batch, compact, read_committed
 
 SNAPSHOT_SCHEMA = "url string, page_key bigint, fetched_at timestamp, html string"
 KEY_SCHEMA = "url string, page_key bigint, fetched_at timestamp"
 
 
-def current_snapshots(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """The table as of its committed batches: one row per URL."""
-    upserts = read_committed(spark, table, SNAPSHOT_SCHEMA, before)
+def _latest(upserts: DataFrame) -> DataFrame:
     return latest_snapshots(upserts.withColumn("http_status", F.lit(200))).select(
         "url", "page_key", "fetched_at", "html"
     )
 
 
-def _apply_batch(table: str):
+def current_snapshots(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The table as of its committed batches: one row per URL."""
+    return _latest(read_committed(spark, table, SNAPSHOT_SCHEMA, before))
+
+
+def compact_snapshots(spark: SparkSession, table: str) -> int | None:
+    """Fold the committed upserts into one row per URL as a new base (run it
+    from a scheduled job or every few batches); returns the last batch folded."""
+    return compact(spark, table, SNAPSHOT_SCHEMA, _latest)
+
+
+def _apply_batch(table: str, compact_every: int | None = None):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         best = latest_snapshots(batch)
@@ -42,14 +51,19 @@ def _apply_batch(table: str):
             F.col("held").isNull() | (F.struct("fetched_at", "page_key") > F.col("held"))
         )
         commit_batch(newer.select("url", "page_key", "fetched_at", "html"), table, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_snapshots(spark, table)
 
     return apply
 
 
-def start_page_refresh(source: DataFrame, table: str, checkpoint: str, trigger_available_now: bool = True):
+def start_page_refresh(
+    source: DataFrame, table: str, checkpoint: str, trigger_available_now: bool = True, compact_every: int | None = None
+):
     """Start the streaming upsert of ``source`` (a streaming DataFrame of fetches)
-    into ``table``; returns the running query."""
-    writer = source.writeStream.foreachBatch(_apply_batch(table)).option("checkpointLocation", checkpoint)
+    into ``table``; returns the running query.  With ``compact_every`` the
+    table is compacted after every that many batches."""
+    writer = source.writeStream.foreachBatch(_apply_batch(table, compact_every)).option("checkpointLocation", checkpoint)
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

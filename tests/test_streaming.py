@@ -61,3 +61,46 @@ def test_new_links_counts_each_fetch_once(spark, sf01, scratch):
     got = {r["link"]: (r["first_seen"], r["sightings"]) for r in new_links.links_table(spark, table).collect()}
     whole = {r["link"]: (r["first_seen"], r["sightings"]) for r in new_links.batch_sightings(fetches).collect()}
     assert got == whole and len(got) > 10
+
+
+def test_compaction_keeps_the_table_and_bounds_reads(spark, sf01, scratch):
+    from orderwatch.streaming import changelog
+
+    src = os.path.join(scratch, "src")
+    fetches, schema = split_fetches(spark, sf01, src, parts=5)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    stream = page_refresh.fetch_stream(spark, os.path.join(src, "part*"), schema, max_files_per_trigger=1)
+    page_refresh.start_page_refresh(stream, table, ckpt, compact_every=2).awaitTermination()
+    bases = changelog.committed_bases(spark, table)
+    batches = changelog.committed_attempts(spark, table)
+    assert sorted(bases) == [1, 3] and len(batches) == 5
+    got = page_refresh.current_snapshots(spark, table)
+    assert sorted(got.collect()) == sorted(latest_snapshots(fetches).collect())
+    # Reads start at the newest base: only the batch after it is read besides.
+    read = changelog.read_committed(spark, table, page_refresh.SNAPSHOT_SCHEMA).inputFiles()
+    assert any("base=000000000003" in f for f in read)
+    assert not any("batch=00000000000" + str(b) in f for b in (0, 1, 2, 3) for f in read)
+    # A base is used only for reads before a later batch than it covers.
+    early = page_refresh.current_snapshots(spark, table, before=3)
+    want_early = latest_snapshots(
+        changelog.read_committed(spark, table, page_refresh.SNAPSHOT_SCHEMA, before=3).withColumn("http_status", F.lit(200))
+    )
+    assert sorted(early.collect()) == sorted(want_early.select("url", "page_key", "fetched_at", "html").collect())
+    assert not any("base=000000000003" in f for f in changelog.read_committed(
+        spark, table, page_refresh.SNAPSHOT_SCHEMA, before=3).inputFiles())
+
+
+def test_link_compaction_folds_counts_once(spark, sf01, scratch):
+    from orderwatch.streaming.changelog import commit_batch
+
+    fetches = spark.read.parquet(f"{sf01}/web_pages.parquet")
+    table = os.path.join(scratch, "links")
+    halves = [fetches.where(F.pmod(F.col("page_key"), F.lit(2)) == i) for i in (0, 1)]
+    commit_batch(new_links.batch_sightings(halves[0]), table, 0)
+    assert new_links.compact_links(spark, table) == 0
+    assert new_links.compact_links(spark, table) == 0
+    commit_batch(new_links.batch_sightings(halves[1]), table, 1)
+    got = sorted(new_links.links_table(spark, table).collect())
+    assert got == sorted(new_links.batch_sightings(fetches).collect())
+    assert new_links.compact_links(spark, table) == 1
+    assert sorted(new_links.links_table(spark, table).collect()) == got
