@@ -452,6 +452,10 @@ def remediation_queue(spark, base):
     )
 
 
+def review_reason_counts(spark, base):
+    return V.review_reason_counts(remediation_queue(spark, base))
+
+
 # -- products ------------------------------------------------------------------------------
 
 def summarize_product_types(spark, base):
@@ -490,5 +494,18 @@ def layout_change_monitor(spark, base):
     return M.layout_change_monitor(_fetches(spark, base))
 
 
+def report_run_changes(spark, base, t1="2024-06-30", t2="2024-12-31", out_base=None):
+    """Build the consumer bureau report from the pages as fetched by ``t1`` and
+    by ``t2``, write each as the run of that date, and list the links whose
+    report rows were added, removed or changed between the two runs."""
+    fetches = _fetches(spark, base)
+    out_base = out_base or work_dir(spark, "report_runs")
+    for t in (t1, t2):
+        write_dated_report(CB.consumer_bureau_report(M.as_of(fetches, t)), out_base, t)
+    old, new = (read_dated_report(spark, out_base, t).drop("run_date") for t in (t1, t2))
+    columns = [c for c in CB.REPORT_COLUMNS if c not in ("ordinal", "link")]
+    return M.run_changes(old, new, "link", columns)
+
+
 def report_changes(spark, base, t1="2024-01-01", t2="2024-12-31"):
     return M.report_changes(_fetches(spark, base), t1, t2)

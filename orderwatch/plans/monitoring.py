@@ -126,6 +126,47 @@ def report_changes(fetches: DataFrame, t1="2024-01-01", t2="2024-12-31") -> Data
     return at.select("url", change.alias("change")).where(F.col("change").isNotNull())
 
 
+def run_changes(old: DataFrame, new: DataFrame, key: str, columns) -> DataFrame:
+    """``key, change, changed_fields``: rows of a report added, removed or
+    changed between two runs.
+
+    A key may repeat within a run (a link listed twice), so each run is reduced
+    per key to its row count, a fingerprint (the sum of 64-bit hashes of each
+    row's JSON, which keeps the null positions) and its least row; the two
+    sides then join one row against one row.  A key is ``changed`` when its
+    count or fingerprint differs, and ``changed_fields`` lists the columns in
+    which the least rows differ.
+    """
+    def side(df):
+        row = F.struct(*[F.col(c) for c in columns])
+        return df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64(F.to_json(row)).cast("decimal(38,0)")).alias("h"),
+            F.min(row).alias("r"),
+        )
+
+    a, b = side(old).alias("a"), side(new).alias("b")
+    joined = a.join(b, key, "full_outer")
+    fields = F.filter(
+        F.array(*[F.when(~F.col(f"a.r.{c}").eqNullSafe(F.col(f"b.r.{c}")), F.lit(c)) for c in columns]),
+        lambda x: x.isNotNull(),
+    )
+    change = (
+        F.when(F.col("a.n").isNull(), F.lit("added"))
+        .when(F.col("b.n").isNull(), F.lit("removed"))
+        .when((F.col("a.n") != F.col("b.n")) | (F.col("a.h") != F.col("b.h")), F.lit("changed"))
+    )
+    return joined.select(
+        key, change.alias("change"),
+        F.when(change == "changed", fields).otherwise(F.array().cast("array<string>")).alias("changed_fields"),
+    ).where(F.col("change").isNotNull())
+
+
+def as_of(fetches: DataFrame, t) -> DataFrame:
+    """The fetches made at or before instant ``t``."""
+    return fetches.where(F.col("fetched_at") <= F.lit(_instant(t)).cast("timestamp"))
+
+
 def _instant(t) -> str:
     """An instant as UTC text; a bare date means its midnight."""
     if isinstance(t, dt.datetime):

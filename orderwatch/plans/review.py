@@ -237,3 +237,12 @@ def remediation_queue(
         .where(F.size("reasons") > 0)
     )
     return queue.orderBy(F.col("penalty").desc_nulls_last(), "regulator", "source_id")
+
+
+def review_reason_counts(queue: DataFrame) -> DataFrame:
+    """``regulator, reason, orders``: how many queued orders carry each reason."""
+    return (
+        queue.select("regulator", F.explode("reasons").alias("reason"))
+        .groupBy("regulator", "reason")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
+    )

@@ -16,3 +16,60 @@ def test_same_day_rerun_replaces_only_that_run(spark, scratch):
     assert read_dated_report(spark, base, "20241230").count() == 1
     runs = sorted(n for n in os.listdir(base) if n.startswith("run_date="))
     assert runs == ["run_date=20241230", "run_date=20241231"]
+
+
+def test_run_changes_matches_brute_force(spark):
+    from collections import Counter
+
+    from orderwatch.plans.monitoring import run_changes
+
+    schema = "link string, a string, b array<string>"
+    old_rows = [
+        ("l1", "x", ["p"]), ("l2", "y", None), ("l3", None, ["q"]), ("l4", "z", []),
+        ("l5", "d", ["r"]), ("l5", "d", ["r"]), ("l6", "x", None),
+    ]
+    new_rows = [
+        ("l1", "x", ["p"]), ("l2", "y2", None), ("l3", "q", None), ("l7", "n", []),
+        ("l5", "d", ["r"]), ("l6", None, ["x"]),
+    ]
+    got = {
+        r["link"]: (r["change"], r["changed_fields"])
+        for r in run_changes(spark.createDataFrame(old_rows, schema), spark.createDataFrame(new_rows, schema), "link", ["a", "b"]).collect()
+    }
+
+    def runs(rows):
+        out = {}
+        for link, a, b in rows:
+            out.setdefault(link, Counter())[(a, tuple(b) if b is not None else None)] += 1
+        return out
+
+    old, new = runs(old_rows), runs(new_rows)
+    want = {}
+    for link in old.keys() | new.keys():
+        if link not in old:
+            want[link] = ("added", [])
+        elif link not in new:
+            want[link] = ("removed", [])
+        elif old[link] != new[link]:
+            o, n = min(old[link], key=repr), min(new[link], key=repr)
+            want[link] = ("changed", [c for c, i in (("a", 0), ("b", 1)) if o[i] != n[i]])
+    assert got == want
+    # A row counted twice in one run and once in the other has changed.
+    assert got["l5"] == ("changed", [])
+    # Swapping which field is null is a change, not a hash collision.
+    assert got["l6"][0] == "changed"
+
+
+def test_report_run_changes_on_the_tables(spark, sf01, scratch):
+    import os
+
+    from orderwatch import jobs
+    from orderwatch.sources.reports import read_dated_report
+
+    runs = os.path.join(scratch, "runs")
+    changes = {r["link"]: r["change"] for r in jobs.report_run_changes(spark, sf01, "2024-06-30", "2024-12-31", out_base=runs).collect()}
+    old = {r["link"] for r in read_dated_report(spark, runs, "2024-06-30").collect()}
+    new = {r["link"] for r in read_dated_report(spark, runs, "2024-12-31").collect()}
+    assert changes and set(changes.values()) <= {"added", "removed", "changed"}
+    assert {k for k, v in changes.items() if v == "added"} == new - old
+    assert {k for k, v in changes.items() if v == "removed"} == old - new

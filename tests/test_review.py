@@ -154,3 +154,14 @@ def test_review_jobs_run_on_the_tables(spark, sf01):
     types = jobs.press_product_types(spark, sf01)
     assert types.count() == types.select("regulator", "source_id").distinct().count()
     assert set(jobs.penalty_vs_register_amounts(spark, sf01).columns) >= {"institution_key", "month", "agrees"}
+
+
+def test_reason_counts_count_each_reason_once_per_order(spark):
+    queue = spark.createDataFrame([
+        ("FRB", "1", ["attachment_check", "page_missing"]),
+        ("FRB", "2", ["page_missing"]),
+        ("FRB", "2", ["page_missing"]),
+        ("OCC", "9", ["unparsable_date"]),
+    ], "regulator string, source_id string, reasons array<string>")
+    got = {(r["regulator"], r["reason"]): r["orders"] for r in V.review_reason_counts(queue).collect()}
+    assert got == {("FRB", "attachment_check"): 1, ("FRB", "page_missing"): 3, ("OCC", "unparsable_date"): 1}
