@@ -452,6 +452,24 @@ def remediation_queue(spark, base):
     )
 
 
+def remediation_by_product(spark, base):
+    """Orders and possible remediation per regulator and product type.  Each
+    regulator's rows are computed once (checkpointed) and feed both the order
+    table and the product types."""
+    fetches = _fetches(spark, base)
+    cfpb = materialize(CB.consumer_bureau_rows(fetches))
+    frb = materialize(RB.register_press_rows(_register(spark, base), fetches))
+    fdic = A.fdic_in_scope(read_table(spark, base, "fdic_export"))
+    occ = A.occ_in_scope(read_table(spark, base, "occ_export"), read_table(spark, base, "occ_documents"))
+    terms = read_table(spark, base, "product_terms")
+    actions = U.actions_union(cfpb, frb, fdic, occ)
+    cfpb_types = P.summarize_product_types(cfpb.select(F.col("link").alias("url"), "description"), terms).select(
+        F.lit("CFPB").alias("regulator"), F.col("url").alias("source_id"), "products"
+    )
+    other_types = V.press_product_types(frb, fdic, occ, terms).select("regulator", "source_id", "products")
+    return V.remediation_by_product(actions, cfpb_types.unionByName(other_types))
+
+
 def review_reason_counts(spark, base):
     return V.review_reason_counts(remediation_queue(spark, base))
 

@@ -246,3 +246,28 @@ def review_reason_counts(queue: DataFrame) -> DataFrame:
         .groupBy("regulator", "reason")
         .agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
     )
+
+
+def remediation_by_product(actions: DataFrame, products: DataFrame, unclassified: str = "Unclassified") -> DataFrame:
+    """``regulator, product, orders, possible_remediation, total_penalty,
+    total_redress``: the cross-regulator orders per product type.
+
+    ``actions`` are the in-scope orders in common columns; ``products`` holds
+    ``regulator, source_id, products`` (one row per order).  An order counts
+    once under each of its products, and under ``unclassified`` when it has
+    none; possible remediation is a penalty or redress above zero.
+    """
+    typed = products.groupBy(*ORDER_KEYS).agg(F.array_distinct(F.flatten(F.collect_list("products"))).alias("products"))
+    joined = actions.join(typed, list(ORDER_KEYS), "left")
+    kinds = F.when(F.size(F.coalesce("products", _empty())) > 0, F.col("products")).otherwise(F.array(F.lit(unclassified)))
+    flag = (F.coalesce(F.col("penalty"), F.lit(0)) > 0) | (F.coalesce(F.col("redress"), F.lit(0)) > 0)
+    return (
+        joined.select("regulator", F.explode(kinds).alias("product"), "penalty", "redress", flag.alias("_flag"))
+        .groupBy("regulator", "product")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("orders"),
+            F.count_if("_flag").cast("bigint").alias("possible_remediation"),
+            F.sum(F.when(F.col("penalty") > 0, F.col("penalty"))).cast(AMOUNT_TYPE).alias("total_penalty"),
+            F.sum(F.when(F.col("redress") > 0, F.col("redress"))).cast(AMOUNT_TYPE).alias("total_redress"),
+        )
+    )

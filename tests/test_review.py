@@ -165,3 +165,41 @@ def test_reason_counts_count_each_reason_once_per_order(spark):
     ], "regulator string, source_id string, reasons array<string>")
     got = {(r["regulator"], r["reason"]): r["orders"] for r in V.review_reason_counts(queue).collect()}
     assert got == {("FRB", "attachment_check"): 1, ("FRB", "page_missing"): 3, ("OCC", "unparsable_date"): 1}
+
+
+def test_remediation_by_product_counts_each_product_of_an_order(spark):
+    actions = spark.createDataFrame([
+        ("CFPB", "a", Decimal(5), None),
+        ("CFPB", "b", None, Decimal(2)),
+        ("CFPB", "c", Decimal(0), None),
+        ("FDIC", "F-1", Decimal(7), None),
+        ("FDIC", "F-1", Decimal(1), None),
+        ("OCC", "O-1", None, None),
+    ], "regulator string, source_id string, penalty decimal(38,5), redress decimal(38,5)")
+    products = spark.createDataFrame([
+        ("CFPB", "a", ["Mortgages", "Cards"]),
+        ("CFPB", "b", ["Mortgages"]),
+        ("CFPB", "c", []),
+        ("FDIC", "F-1", ["Deposits"]),
+        ("FDIC", "F-1", ["Deposits", "Cards"]),
+    ], "regulator string, source_id string, products array<string>")
+    got = {(r["regulator"], r["product"]): (r["orders"], r["possible_remediation"], r["total_penalty"], r["total_redress"])
+           for r in V.remediation_by_product(actions, products).collect()}
+    assert got == {
+        ("CFPB", "Mortgages"): (2, 2, Decimal(5), Decimal(2)),
+        ("CFPB", "Cards"): (1, 1, Decimal(5), None),
+        ("CFPB", "Unclassified"): (1, 0, None, None),
+        # Both export rows of one docket carry its merged products.
+        ("FDIC", "Deposits"): (2, 2, Decimal(8), None),
+        ("FDIC", "Cards"): (2, 2, Decimal(8), None),
+        ("OCC", "Unclassified"): (1, 0, None, None),
+    }
+
+
+def test_remediation_by_product_agrees_with_the_summary(spark, sf01):
+    by_product = jobs.remediation_by_product(spark, sf01)
+    unclassified = {r["regulator"]: r["orders"] for r in by_product.where("product = 'Unclassified'").collect()}
+    summary = {r["regulator"]: r["orders"] for r in jobs.regulator_summary(spark, sf01).collect()}
+    assert set(unclassified) <= set(summary)
+    for regulator, n in unclassified.items():
+        assert n <= summary[regulator]
