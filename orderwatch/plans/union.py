@@ -120,9 +120,10 @@ def institution_alias_groups(actions: DataFrame) -> DataFrame:
     """Connected components of institution names linked by a shared cleaned form.
 
     Names and forms form a bipartite graph; every name starts with its own label
-    and each round takes the least label over the forms it shares, until no label
-    changes (labels only decrease, so this ends after at most the longest
-    chain's length of rounds).  Each round is two aggregations with map-side
+    and each round takes the least label over the forms it shares, then the
+    label of that label (pointer jumping), until no label changes.  Labels only
+    decrease and jumping shortens chains, so long chains take about
+    logarithmically many rounds.  Each round is two aggregations with map-side
     combining, so a form shared by a huge number of names costs one row per map
     task; state is checkpointed every round to keep the lineage short.
     """
@@ -141,6 +142,12 @@ def institution_alias_groups(actions: DataFrame) -> DataFrame:
         updated = labels.join(proposed, "name", "left").select(
             "name", F.least("label", F.coalesce("proposal", "label")).alias("label"), F.col("label").alias("_old")
         )
+        # Pointer jumping: a label is itself a name of the same group, so taking
+        # the label's own label is safe and halves long chains every round.
+        hops = labels.select(F.col("name").alias("_via"), F.col("label").alias("_hop"))
+        updated = updated.join(hops, F.col("label") == F.col("_via"), "left").select(
+            "name", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"
+        )
         updated = materialize(updated)
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = updated.select("name", "label")

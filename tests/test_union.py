@@ -53,3 +53,28 @@ def test_alias_groups_match_union_find(spark):
     names = sorted({n.strip() for n in institutions if n and n.strip()})
     assert got == _groups(names)
     assert got["Wolf"][0] == got["Zed Co.; Yak LLC"][0]
+
+
+def test_long_chain_converges_in_few_rounds(spark, monkeypatch):
+    # Each name shares one piece with the next: a chain of 32 names whose least
+    # name sits at one end.
+    institutions = [f"Firm {i:02d}; Firm {i + 1:02d}" for i in range(32)]
+    actions = spark.createDataFrame(
+        [("OCC", str(i), n, None, None, None) for i, n in enumerate(institutions)],
+        "regulator string, source_id string, institution string, action_date date, "
+        "penalty decimal(38,5), redress decimal(38,5)",
+    )
+    rounds = []
+    real = U.materialize
+
+    def counting(df):
+        rounds.append(1)
+        return real(df)
+
+    monkeypatch.setattr(U, "materialize", counting)
+    got = {r["name"]: (r["group_name"], r["group_size"]) for r in U.institution_alias_groups(actions).collect()}
+    assert got == _groups(institutions)
+    assert len(set(g for g, _ in got.values())) == 1
+    # Two setup materializations plus one per round; plain propagation would
+    # need about one round per link of the chain.
+    assert len(rounds) - 2 <= 10, len(rounds)
