@@ -409,6 +409,14 @@ def institution_alias_groups(spark, base):
     return U.institution_alias_groups(_actions(spark, base))
 
 
+def repeat_offenders(spark, base):
+    """Firms with more than one in-scope order across the four regulators; the
+    cross-regulator table is computed once and feeds both the alias groups and
+    the counts."""
+    actions = materialize(_actions(spark, base))
+    return U.repeat_offenders(actions, U.institution_alias_groups(actions))
+
+
 def distinct_institutions_approx(spark, base):
     return U.distinct_institutions_approx(_actions(spark, base))
 

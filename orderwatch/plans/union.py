@@ -155,3 +155,27 @@ def institution_alias_groups(actions: DataFrame) -> DataFrame:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return labels.join(sizes, "label").select("name", F.col("label").alias("group_name"), "group_size")
+
+
+def repeat_offenders(actions: DataFrame, groups: DataFrame) -> DataFrame:
+    """``group_name, orders, regulators, names, total_penalty, first_action,
+    last_action``: firms (alias groups) with more than one in-scope order.
+
+    ``groups`` maps each stripped institution name to its alias group
+    (:func:`institution_alias_groups`).  Orders are counted per group with
+    partial aggregation, so a firm with a large share of all orders costs one
+    row per map task; ``regulators`` has at most one entry per regulator.
+    """
+    named = actions.withColumn("name", strip_ws(F.col("institution"))).join(groups.select("name", "group_name"), "name")
+    return (
+        named.groupBy("group_name")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("orders"),
+            F.array_sort(F.collect_set("regulator")).alias("regulators"),
+            F.count_distinct("name").cast("bigint").alias("names"),
+            F.sum(F.when(F.col("penalty") > 0, F.col("penalty"))).cast(AMOUNT_TYPE).alias("total_penalty"),
+            F.min("action_date").alias("first_action"),
+            F.max("action_date").alias("last_action"),
+        )
+        .where(F.col("orders") > 1)
+    )

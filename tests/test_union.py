@@ -78,3 +78,42 @@ def test_long_chain_converges_in_few_rounds(spark, monkeypatch):
     # Two setup materializations plus one per round; plain propagation would
     # need about one round per link of the chain.
     assert len(rounds) - 2 <= 10, len(rounds)
+
+
+def test_repeat_offenders_match_brute_force(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    rows = [
+        ("CFPB", "a", "Acme Bank, N.A.", dt.date(2022, 5, 1), Decimal(10), None),
+        ("OCC", "b", "ACME BANK", dt.date(2023, 1, 1), Decimal(0), None),
+        ("FRB", "c", " Acme Bank ", None, None, None),
+        ("FDIC", "d", "Solo Trust", dt.date(2022, 2, 2), Decimal(5), None),
+        ("FDIC", "e", "Duo LLC", dt.date(2022, 2, 2), Decimal(1), None),
+        ("FDIC", "e", "Duo LLC", dt.date(2022, 3, 2), Decimal(2), None),
+        ("OCC", "f", None, dt.date(2022, 3, 2), Decimal(2), None),
+        ("OCC", "g", None, dt.date(2022, 3, 3), Decimal(2), None),
+    ]
+    actions = spark.createDataFrame(
+        rows, "regulator string, source_id string, institution string, action_date date, "
+              "penalty decimal(38,5), redress decimal(38,5)",
+    )
+    out = U.repeat_offenders(actions, U.institution_alias_groups(actions))
+    got = {r["group_name"]: (r["orders"], r["regulators"], r["names"], r["total_penalty"], r["first_action"], r["last_action"])
+           for r in out.collect()}
+    groups = _groups(sorted({n.strip() for _, _, n, *_ in rows if n and n.strip()}))
+    by_group = {}
+    for reg, _, name, day, penalty, _ in rows:
+        if not name or not name.strip():
+            continue
+        g = groups[name.strip()][0]
+        by_group.setdefault(g, []).append((reg, name.strip(), day, penalty))
+    want = {}
+    for g, items in by_group.items():
+        if len(items) > 1:
+            days = [d for _, _, d, _ in items if d is not None]
+            positive = [p for *_, p in items if p is not None and p > 0]
+            want[g] = (len(items), sorted({r for r, *_ in items}), len({n for _, n, _, _ in items}),
+                       sum(positive) if positive else None, min(days), max(days))
+    assert got == want
+    assert got["ACME BANK"][:3] == (3, ["CFPB", "FRB", "OCC"], 3)
