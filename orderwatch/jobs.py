@@ -520,6 +520,10 @@ def layout_change_monitor(spark, base):
     return M.layout_change_monitor(_fetches(spark, base))
 
 
+def layout_change_alerts(spark, base):
+    return M.layout_change_alerts(M.layout_change_monitor(_fetches(spark, base)))
+
+
 def report_run_changes(spark, base, t1="2024-06-30", t2="2024-12-31", out_base=None):
     """Build the consumer bureau report from the pages as fetched by ``t1`` and
     by ``t2``, write each as the run of that date, and list the links whose

@@ -73,3 +73,31 @@ def test_report_run_changes_on_the_tables(spark, sf01, scratch):
     assert changes and set(changes.values()) <= {"added", "removed", "changed"}
     assert {k for k, v in changes.items() if v == "added"} == new - old
     assert {k for k, v in changes.items() if v == "removed"} == old - new
+
+
+def test_layout_change_alerts_match_brute_force(spark):
+    import datetime as dt
+
+    from orderwatch.plans.monitoring import layout_change_alerts
+
+    rows = [
+        ("detail", dt.date(2023, 1, 1), 10, 0), ("detail", dt.date(2023, 2, 1), 10, 1),
+        ("detail", dt.date(2023, 4, 1), 10, 6), ("detail", dt.date(2023, 5, 1), 4, 4),
+        ("detail", dt.date(2023, 6, 1), 20, 20), ("press", dt.date(2023, 1, 1), 8, 8),
+        ("press", dt.date(2023, 2, 1), 8, 0), ("listing", dt.date(2023, 3, 1), 50, 50),
+    ]
+    monthly = spark.createDataFrame(rows, "kind string, month date, pages bigint, missing bigint")
+    got = {(r["kind"], r["month"]) for r in layout_change_alerts(monthly, months=2, jump=0.3, min_pages=5).collect()}
+    want = set()
+    for kind in {r[0] for r in rows}:
+        series = sorted(r for r in rows if r[0] == kind)
+        for i, (_, month, pages, missing) in enumerate(series):
+            before = series[max(0, i - 2):i]
+            if not before or pages < 5:
+                continue
+            prior = sum(r[3] for r in before) / sum(r[2] for r in before)
+            if missing / pages - prior >= 0.3:
+                want.add((kind, month))
+    # April jumps from 0.05 to 0.6; May has too few fetches; June's rise over
+    # the pooled April-May share (10 of 14) is below the threshold.
+    assert got == want == {("detail", dt.date(2023, 4, 1))}
