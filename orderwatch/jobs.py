@@ -417,6 +417,12 @@ def repeat_offenders(spark, base):
     return U.repeat_offenders(actions, U.institution_alias_groups(actions))
 
 
+def penalty_history(spark, base):
+    """Each firm's dated orders across regulators with running totals by day."""
+    actions = materialize(_actions(spark, base))
+    return U.penalty_history(actions, U.institution_alias_groups(actions))
+
+
 def distinct_institutions_approx(spark, base):
     return U.distinct_institutions_approx(_actions(spark, base))
 

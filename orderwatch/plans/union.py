@@ -179,3 +179,36 @@ def repeat_offenders(actions: DataFrame, groups: DataFrame) -> DataFrame:
         )
         .where(F.col("orders") > 1)
     )
+
+
+def penalty_history(actions: DataFrame, groups: DataFrame) -> DataFrame:
+    """``group_name, regulator, source_id, institution, action_date, penalty,
+    orders_to_date, penalty_to_date``: every dated in-scope order of a firm
+    (alias group) with the firm's order count and positive-penalty total
+    through that day, across all regulators.
+
+    Totals are kept per day, not per order: orders of one day share the day's
+    totals.  Orders are first summed per firm and day (partial aggregation),
+    the running window then spans a firm's days rather than its orders, and the
+    totals join back on firm and day, so a firm with a large share of all
+    orders is never walked by one task.
+    """
+    named = (
+        actions.where(F.col("action_date").isNotNull())
+        .withColumn("name", strip_ws(F.col("institution")))
+        .join(groups.select("name", "group_name"), "name")
+    )
+    daily = named.groupBy("group_name", "action_date").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.coalesce(F.sum(F.when(F.col("penalty") > 0, F.col("penalty"))), F.lit(0)).alias("_p"),
+    )
+    upto = Window.partitionBy("group_name").orderBy("action_date").rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.select(
+        "group_name", "action_date",
+        F.sum("_n").over(upto).cast("bigint").alias("orders_to_date"),
+        F.sum("_p").over(upto).cast(AMOUNT_TYPE).alias("penalty_to_date"),
+    )
+    return named.join(running, ["group_name", "action_date"]).select(
+        "group_name", "regulator", "source_id", "institution", "action_date", "penalty",
+        "orders_to_date", "penalty_to_date",
+    )

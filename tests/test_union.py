@@ -117,3 +117,35 @@ def test_repeat_offenders_match_brute_force(spark):
                        sum(positive) if positive else None, min(days), max(days))
     assert got == want
     assert got["ACME BANK"][:3] == (3, ["CFPB", "FRB", "OCC"], 3)
+
+
+def test_penalty_history_matches_brute_force(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    d = dt.date
+    rows = [
+        ("CFPB", "a", "Acme Bank, N.A.", d(2022, 5, 1), Decimal(10), None),
+        ("OCC", "b", "ACME BANK", d(2022, 5, 1), Decimal(0), None),
+        ("FRB", "c", " Acme Bank ", d(2023, 1, 1), Decimal(5), None),
+        ("FRB", "d", "Acme Bank", None, Decimal(7), None),
+        ("FDIC", "e", "Solo Trust", d(2022, 2, 2), None, None),
+        ("FDIC", "f", "Acme Bank", d(2022, 4, 1), Decimal(-3), None),
+        ("OCC", "g", None, d(2022, 3, 2), Decimal(2), None),
+    ]
+    actions = spark.createDataFrame(
+        rows, "regulator string, source_id string, institution string, action_date date, "
+              "penalty decimal(38,5), redress decimal(38,5)",
+    )
+    out = U.penalty_history(actions, U.institution_alias_groups(actions))
+    got = {r["source_id"]: (r["group_name"], r["orders_to_date"], r["penalty_to_date"]) for r in out.collect()}
+    groups = _groups(sorted({n.strip() for _, _, n, *_ in rows if n and n.strip()}))
+    dated = [(g, day, p, sid) for _, sid, n, day, p, _ in rows
+             if n and n.strip() and day is not None for g in [groups[n.strip()][0]]]
+    want = {}
+    for g, day, _, sid in dated:
+        before = [(x, p) for x, dd, p, _ in dated if x == g and dd <= day]
+        total = sum((p for _, p in before if p is not None and p > 0), Decimal(0))
+        want[sid] = (g, len(before), total)
+    assert got == want
+    assert got["b"][1:] == (3, Decimal(10))
