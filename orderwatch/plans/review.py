@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.config import ATTACHMENT_CHECK, CUTOFF_DATE
+from orderwatch.config import ATTACHMENT_CHECK, CUTOFF_DATE, INDIVIDUAL_PARTY_TYPES
 from orderwatch.functions.dates import iso_date_part, parse_mdy
 from orderwatch.functions.money import AMOUNT_TYPE, parse_amount, parse_amount_text
 from orderwatch.functions.names import clean_name
@@ -210,9 +210,9 @@ def remediation_queue(
         F.array(F.lit("unparsable_date")),
     )
 
-    def export_rows(df, regulator, name, party, date, amount):
+    def export_rows(df, regulator, name, party, date, amount, people):
         dated = parse_mdy(F.col(date))
-        to_firm = ~is_individual(F.col(party)) if regulator == "OCC" else ~is_individual(F.col(party), ("individual",))
+        to_firm = ~is_individual(F.col(party), people)
         raw_amount = strip_ws(F.col(amount))
         rows = df.where(to_firm).select(
             F.lit(regulator).alias("regulator"), F.col("docket_number").alias("source_id"),
@@ -225,8 +225,9 @@ def remediation_queue(
             _reasons(("unparsable_date", F.col("_bad_date")), ("unparsable_amount", F.col("_bad_amount"))),
         )
 
-    fdic_q = export_rows(fdic, "FDIC", "respondent", "respondent_type", "issued_date", "cmp_amount")
-    occ_q = export_rows(occ, "OCC", "institution", "party_type", "start_date", "amount")
+    # Party types that mark an order to a person, as each agency's scope uses them.
+    fdic_q = export_rows(fdic, "FDIC", "respondent", "respondent_type", "issued_date", "cmp_amount", ("individual",))
+    occ_q = export_rows(occ, "OCC", "institution", "party_type", "start_date", "amount", INDIVIDUAL_PARTY_TYPES)
     columns = ["regulator", "source_id", "institution", "penalty", "reasons"]
     queue = (
         cfpb.select(*columns)
