@@ -136,6 +136,7 @@ def institution_alias_groups(actions: DataFrame) -> DataFrame:
     )
     edges = materialize(names.select("name", F.explode(name_forms(F.col("name"))).alias("form")))
     labels = names.select("name", F.col("name").alias("label"))
+    first = True
     while True:
         form_label = edges.join(labels, "name").groupBy("form").agg(F.min("label").alias("label"))
         proposed = edges.join(form_label, "form").groupBy("name").agg(F.min("label").alias("proposal"))
@@ -143,11 +144,14 @@ def institution_alias_groups(actions: DataFrame) -> DataFrame:
             "name", F.least("label", F.coalesce("proposal", "label")).alias("label"), F.col("label").alias("_old")
         )
         # Pointer jumping: a label is itself a name of the same group, so taking
-        # the label's own label is safe and halves long chains every round.
-        hops = labels.select(F.col("name").alias("_via"), F.col("label").alias("_hop"))
-        updated = updated.join(hops, F.col("label") == F.col("_via"), "left").select(
-            "name", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"
-        )
+        # the label's own label is safe and halves long chains every round.  In
+        # the first round every label is still its own name, so there is no hop.
+        if not first:
+            hops = labels.select(F.col("name").alias("_via"), F.col("label").alias("_hop"))
+            updated = updated.join(hops, F.col("label") == F.col("_via"), "left").select(
+                "name", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"
+            )
+        first = False
         updated = materialize(updated)
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = updated.select("name", "label")
