@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.operators.detail import RAW_FIELDS, detail_labels_expr
 from orderwatch.operators.extract import Field, extract_fields
+from orderwatch.session import materialize
 from orderwatch.sources.pages import is_detail_url, is_press_url, is_successful, page_kind
 
 LAYOUT_PROBES = (
@@ -84,11 +85,13 @@ def status_changes(fetches: DataFrame) -> DataFrame:
         keep=["url", "fetched_at", "page_key"],
     )
     labelled = F.array_contains(detail_labels_expr(), F.lit("Status"))
-    rows = parsed.select(
+    # The statuses feed both the within-day and the across-day pairs; checkpoint
+    # them so each fetch is parsed once.
+    rows = materialize(parsed.select(
         "url", "fetched_at", "page_key",
         F.when(labelled, F.array_join("status_raw", ", ")).alias("status"),
         utc_date(F.col("fetched_at")).alias("_day"),
-    )
+    ))
     order = Window.partitionBy("url", "_day").orderBy("fetched_at", "page_key")
     within = rows.select(
         "url",

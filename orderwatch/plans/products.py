@@ -68,6 +68,9 @@ def match_terms(texts: DataFrame, terms: DataFrame, text: str = "description", k
 
 def summarize_product_types(details: DataFrame, terms: DataFrame) -> DataFrame:
     """``url, products``: sorted distinct products whose terms the description holds."""
+    # The descriptions feed the matches and the list of pages; checkpoint them so
+    # each page is parsed once.
+    details = materialize(details.select("url", "description"))
     hits = match_terms(details, terms).groupBy("url").agg(F.collect_set("product").alias("_p"))
     return details.select("url").join(hits, "url", "left").select(
         "url", F.array_sort(F.coalesce("_p", F.array().cast("array<string>"))).alias("products")

@@ -25,6 +25,7 @@ from orderwatch.functions.names import clean_name
 from orderwatch.functions.text import strip_ws
 from orderwatch.plans.agencies import is_individual
 from orderwatch.plans.products import match_terms
+from orderwatch.session import materialize
 
 ORDER_KEYS = ("regulator", "source_id")
 
@@ -66,7 +67,9 @@ def press_product_types(frb_rows: DataFrame, fdic_scope: DataFrame, occ_scope: D
     of the three regulators, with the sorted distinct products whose terms its
     text holds (empty when none).  A docket exported more than once is one order:
     its texts' products are merged and its least institution spelling kept."""
-    texts = order_texts(frb_rows, fdic_scope, occ_scope)
+    # The texts feed the matches and the list of orders; checkpoint them so each
+    # press page is parsed once.
+    texts = materialize(order_texts(frb_rows, fdic_scope, occ_scope))
     orders = texts.groupBy(*ORDER_KEYS).agg(F.min("institution").alias("institution"))
     hits = (
         match_terms(texts, terms, text="text", key=list(ORDER_KEYS))

@@ -23,3 +23,26 @@ def test_register_scan_reads_only_needed_columns(spark, sf01):
     scan = [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n") if "ReadSchema" in line or "FileScan" in line]
     joined = " ".join(scan)
     assert "action" in joined and "banking_organization" not in joined
+
+
+def test_jobs_that_reuse_parsed_pages_parse_them_once(spark, sf01):
+    # These read their parsed pages twice; the pages are parsed once, in a
+    # checkpoint, so the final plan holds no second parse.
+    for df in (jobs.press_product_types(spark, sf01), jobs.summarize_product_types(spark, sf01),
+               jobs.status_changes(spark, sf01)):
+        assert plan_text(df).count("MapInArrow") <= 1
+
+
+def test_cross_checks_join_on_keys_only(spark, sf01):
+    for df in (jobs.penalty_vs_register_amounts(spark, sf01), jobs.repeat_offenders(spark, sf01),
+               jobs.penalty_history(spark, sf01), jobs.remediation_queue(spark, sf01)):
+        plan = plan_text(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_penalty_cross_check_sums_before_joining(spark, sf01):
+    plan = plan_text(jobs.penalty_vs_register_amounts(spark, sf01))
+    join_at = max(plan.find("SortMergeJoin"), plan.find("BroadcastHashJoin"), plan.find("ShuffledHashJoin"))
+    assert join_at >= 0
+    # Both sides of the final join are aggregates per institution key and month.
+    assert plan[join_at:].count("keys=[institution_key") >= 2
