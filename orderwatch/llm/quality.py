@@ -16,7 +16,7 @@ from orderwatch.llm.common import WORD
 BUCKETS = 1 << 14
 #: A run of letters and digits, or a run of other characters that aren't white space.
 TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]+"
 WINDOW = 5
 VERDICT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept")
 
@@ -72,12 +72,11 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: st
 
 def text_statistics(words: Column, text: Column) -> dict[str, Column]:
     """Counts over a text and the array of its words (see :func:`score_quality`)."""
-    white = " \t\n\x0b\f\r"
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, white, "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return {
         "n_words": F.size(words).cast("long"),
-        "word_chars": F.length(F.translate(text, white, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "word_chars": F.aggregate(words, F.lit(0), lambda total, w: total + F.length(w)).cast("long"),
+        "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
     }
 
