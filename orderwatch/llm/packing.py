@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 SHARD_BYTES = 2_000_000
 #: Words whose tokens a worker remembers before it starts anew.
 KNOWN_WORDS = 1_000_000
+MARKS = b".,;:!?#$%&*|"
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
 
@@ -43,28 +44,43 @@ class WordTokens:
         self.starts = self.lengths = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
-    def _learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
+    def _store(self, words: list[bytes], lengths: np.ndarray, ids: np.ndarray) -> None:
+        self.codes.update(zip(words, range(len(self.lengths), len(self.lengths) + len(words))))
         self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
         self.lengths = np.concatenate((self.lengths, lengths))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))))
+        self.ids = np.concatenate((self.ids, ids))
+
+    def _gather(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each known word, and all ids in turn."""
+        codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+        lengths = self.lengths[codes]
+        places = np.repeat(self.starts[codes] - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
+        return lengths, self.ids[places]
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Encode new words; marks after a last letter are tokens of their own and looked up as such."""
+        stems = {w: w.rstrip(MARKS) for w in new}
+        ends = {w: (stem, w[len(stem) :]) for w, stem in stems.items() if len(stem) < len(w) and stem[-1:].isalpha()}
+        plain = list((new - ends.keys()) | set(chain.from_iterable(ends.values())).difference(self.codes))
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self._store(plain, lengths, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())))
+        lengths, ids = self._gather(list(chain.from_iterable(ends.values())))
+        self._store(list(ends), lengths.reshape(-1, 2).sum(1), ids)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.codes) > KNOWN_WORDS:
             self._forget()
-        split = [t.encode("utf-8", "replace").split() for t in texts]
+        # The vocabulary is lower case, but for its special tokens, which start with "<|".
+        data = [t.encode("utf-8", "replace") for t in texts]
+        split = [(d if b"<|" in d else d.lower()).split() for d in data]
         words = list(chain.from_iterable(split))
         new = set(words).difference(self.codes)
         if new:
-            self._learn(sorted(new))
-        codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-        lengths = self.lengths[codes]
-        ends = np.cumsum(lengths)
-        places = np.repeat(self.starts[codes] - ends + lengths, lengths) + np.arange(int(lengths.sum()))
-        bounds = np.concatenate(([0], ends))[np.cumsum([len(s) for s in split])]
-        return np.split(self.ids[places], bounds[:-1])
+            self._learn(new)
+        lengths, ids = self._gather(words)
+        bounds = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum([len(s) for s in split])]
+        return np.split(ids, bounds[:-1])
 
 
 @lru_cache(1)
