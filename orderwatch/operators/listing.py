@@ -86,7 +86,7 @@ def listing_page_urls(parsed: DataFrame, site=CONSUMER_BUREAU) -> DataFrame:
 def listing_pages(page_urls: DataFrame, parsed: DataFrame) -> DataFrame:
     """Pages 1..count with their entries (null without a snapshot) and entry count."""
     return page_urls.join(parsed.select("url", "entries"), "url", "left").withColumn(
-        "n_entries", F.coalesce(F.size("entries"), F.lit(0)).cast("int")
+        "n_entries", F.size(F.coalesce("entries", F.array().cast(ENTRIES.spark_type()))).cast("int")
     )
 
 
@@ -126,12 +126,13 @@ def scope_listing(pages: DataFrame, cutoff: str = LISTING_CUTOFF) -> DataFrame:
         "_dated",
         lambda x: F.col("stop").isNull() | (F.struct(F.col("page_no"), x["pos"]) < F.col("stop")),
     )
+    scoped = with_stop.withColumn("kept", kept).drop("_dated", "_stop", "stop")
+    # Only page numbers and counts are put in order; the entries stay where they are.
     before = Window.partitionBy("listing").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        with_stop.withColumn("kept", kept)
-        .withColumn("offset", F.coalesce(F.sum(F.size("kept")).over(before), F.lit(0)).cast("int"))
-        .drop("_dated", "_stop", "stop")
+    offsets = scoped.select("listing", "page_no", F.size("kept").alias("_n")).select(
+        "listing", "page_no", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("int").alias("offset")
     )
+    return scoped.join(offsets, ["listing", "page_no"])
 
 
 def take_until_empty_page(scoped: DataFrame) -> DataFrame:

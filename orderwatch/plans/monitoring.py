@@ -52,21 +52,21 @@ def layout_change_monitor(fetches: DataFrame) -> DataFrame:
     )
 
 
-def layout_change_alerts(monthly: DataFrame, months: int = 3, jump: float = 0.2, min_pages: int = 5) -> DataFrame:
+def layout_change_alerts(monthly: DataFrame, months: int = 3, jump: float = 0.2) -> DataFrame:
     """``kind, month, pages, missing, share, prior_share``: months in which the
     share of fetches lacking their key element rose by at least ``jump`` over
     the pooled share of the kind's previous ``months`` months with fetches.
 
     ``monthly`` is :func:`layout_change_monitor` output: one row per page kind
-    and month, so the window per kind spans months, not fetches.  A month needs
-    ``min_pages`` fetches to raise an alert.
+    and month, so the window per kind spans months, not fetches.  ``pages`` tells
+    how many fetches an alert rests on; months with few are reported too.
     """
     prior = Window.partitionBy("kind").orderBy("month").rowsBetween(-months, -1)
     share = F.col("missing") / F.col("pages")
     prior_share = F.sum("missing").over(prior) / F.sum("pages").over(prior)
     return (
         monthly.select("kind", "month", "pages", "missing", share.alias("share"), prior_share.alias("prior_share"))
-        .where(F.col("prior_share").isNotNull() & (F.col("pages") >= min_pages))
+        .where(F.col("prior_share").isNotNull())
         .where(F.col("share") - F.col("prior_share") >= jump)
     )
 

@@ -15,13 +15,7 @@ from orderwatch.functions.money import AMOUNT_TYPE, parse_amount
 from orderwatch.functions.text import strip_ws
 from orderwatch.session import materialize
 
-# A dictionary of up to this many terms is matched by testing every term
-# against every text in place (the dictionary is broadcast; the cost is texts
-# times terms).  A larger one is matched through an equi-join on each term's
-# first GRAM characters, broadcast up to BROADCAST_TERMS terms and shuffled
-# beyond that.
-NESTED_LOOP_TERMS = 1_000
-BROADCAST_TERMS = 200_000
+# Terms are looked up by their first characters, at most this many.
 GRAM = 3
 
 
@@ -37,33 +31,23 @@ def clean_terms(terms: DataFrame) -> DataFrame:
 def match_terms(texts: DataFrame, terms: DataFrame, text: str = "description", key="url") -> DataFrame:
     """``key, product`` for every dictionary term found (any case) in a text.
 
-    ``key`` is a column name or a list of them.  For a large dictionary every
-    text position becomes a row holding the next ``longest term`` characters;
-    it joins the terms that start with the same ``GRAM`` characters and keeps
-    those the window starts with, so each row is bounded by the dictionary and
-    the whole text is never carried per position.  Terms shorter than ``GRAM``
-    (few by nature) are tested in place.
+    ``key`` is a column name or a list of them.  Every text position becomes a row
+    holding the next ``longest term`` characters; it joins the terms that start with
+    the same characters (``GRAM`` of them, or the whole of a shorter term) and keeps
+    those the window starts with.  Each row is bounded by the dictionary, and the
+    whole text is never carried per position.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    dictionary = materialize(clean_terms(terms))
-    lowered = texts.select(*keys, F.lower(F.col(text)).alias("_t")).where(F.col("_t").isNotNull())
-    found = F.col("_t").contains(F.col("term"))
-    size = dictionary.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("term")).alias("longest")).first()
-    if size["n"] <= NESTED_LOOP_TERMS:
-        return lowered.join(F.broadcast(dictionary), found).select(*keys, "product")
-    short = dictionary.where(F.length("term") < GRAM)
-    long_ = dictionary.where(F.length("term") >= GRAM).withColumn("_g", F.substring("term", 1, GRAM))
-    if size["n"] <= BROADCAST_TERMS:
-        long_ = F.broadcast(long_)
-    positions = F.explode(F.sequence(F.lit(1), F.greatest(F.length("_t") - GRAM + 1, F.lit(1))))
+    dictionary = materialize(clean_terms(terms).withColumn("_g", F.substring("term", 1, GRAM)))
+    bounds = dictionary.agg(F.max(F.length("term")).alias("longest"), F.sort_array(F.collect_set(F.length("_g"))).alias("grams")).first()
+    lowered = texts.select(*keys, F.lower(F.col(text)).alias("_t")).where(F.length("_t") > 0)
     windows = (
-        lowered.select(*keys, "_t", positions.alias("_i"))
-        .select(*keys, F.substring("_t", F.col("_i"), int(size["longest"])).alias("_w"))
-        .withColumn("_g", F.substring("_w", 1, GRAM))
+        lowered.select(*keys, "_t", F.explode(F.sequence(F.lit(1), F.length("_t"))).alias("_i"))
+        .select(*keys, F.substring("_t", F.col("_i"), bounds["longest"] or 1).alias("_w"))
+        .distinct()
+        .withColumn("_g", F.explode(F.array(*[F.substring("_w", 1, n) for n in bounds["grams"] or [1]])))
     )
-    by_gram = windows.join(long_, "_g").where(F.col("_w").startswith(F.col("term"))).select(*keys, "product")
-    by_short = lowered.join(F.broadcast(short), found).select(*keys, "product")
-    return by_gram.unionByName(by_short)
+    return windows.join(dictionary, "_g").where(F.col("_w").startswith(F.col("term"))).select(*keys, "product")
 
 
 def summarize_product_types(details: DataFrame, terms: DataFrame) -> DataFrame:

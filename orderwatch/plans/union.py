@@ -161,6 +161,17 @@ def institution_alias_groups(actions: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select("name", F.col("label").alias("group_name"), "group_size")
 
 
+def distinct_orders(actions: DataFrame) -> DataFrame:
+    """One row per order: of rows with the same regulator and source id (repeated links,
+    amended dockets) the one with the greatest penalty, then the latest, stays."""
+    named = actions.where(F.col("source_id").isNotNull())
+    rest = [c for c in actions.columns if c not in ("regulator", "source_id")]
+    first = ["penalty", "action_date", *[c for c in rest if c not in ("penalty", "action_date")]]
+    one = named.groupBy("regulator", "source_id").agg(F.max(F.struct(*first)).alias("_one"))
+    orders = one.select("regulator", "source_id", *[F.col(f"_one.{c}").alias(c) for c in rest])
+    return orders.unionByName(actions.where(F.col("source_id").isNull()))
+
+
 def repeat_offenders(actions: DataFrame, groups: DataFrame) -> DataFrame:
     """``group_name, orders, regulators, names, total_penalty, first_action,
     last_action``: firms (alias groups) with more than one in-scope order.
@@ -170,7 +181,7 @@ def repeat_offenders(actions: DataFrame, groups: DataFrame) -> DataFrame:
     partial aggregation, so a firm with a large share of all orders costs one
     row per map task; ``regulators`` has at most one entry per regulator.
     """
-    named = actions.withColumn("name", strip_ws(F.col("institution"))).join(groups.select("name", "group_name"), "name")
+    named = distinct_orders(actions).withColumn("name", strip_ws(F.col("institution"))).join(groups.select("name", "group_name"), "name")
     return (
         named.groupBy("group_name")
         .agg(
@@ -198,7 +209,7 @@ def penalty_history(actions: DataFrame, groups: DataFrame) -> DataFrame:
     orders is never walked by one task.
     """
     named = (
-        actions.where(F.col("action_date").isNotNull())
+        distinct_orders(actions).where(F.col("action_date").isNotNull())
         .withColumn("name", strip_ws(F.col("institution")))
         .join(groups.select("name", "group_name"), "name")
     )

@@ -43,7 +43,7 @@ def test_classifier_output_shape(spark, sf01):
     assert len({r["url"] for r in rows}) == unlabelled
 
 
-def test_large_dictionary_paths_match_brute_force(spark, monkeypatch):
+def test_dictionary_matches_brute_force(spark):
     texts = [
         ("u1", "Home loan and HOME LOANS; credit-card fees"),
         ("u2", None),
@@ -62,8 +62,7 @@ def test_large_dictionary_paths_match_brute_force(spark, monkeypatch):
         url: sorted({p for t, p in terms if t in text.lower()}) if text is not None else []
         for url, text in texts
     }
-    for nested, broadcast in ((1_000, 1_000), (0, 1_000), (0, 0)):
-        monkeypatch.setattr(P, "NESTED_LOOP_TERMS", nested)
-        monkeypatch.setattr(P, "BROADCAST_TERMS", broadcast)
-        got = {r["url"]: r["products"] for r in P.summarize_product_types(details, dictionary).collect()}
-        assert got == want, (nested, broadcast)
+    got = {r["url"]: r["products"] for r in P.summarize_product_types(details, dictionary).collect()}
+    assert got == want
+    none = P.summarize_product_types(details, dictionary.limit(0)).collect()
+    assert {r["url"]: r["products"] for r in none} == {url: [] for url, _ in texts}

@@ -87,13 +87,13 @@ def test_layout_change_alerts_match_brute_force(spark):
         ("press", dt.date(2023, 2, 1), 8, 0), ("listing", dt.date(2023, 3, 1), 50, 50),
     ]
     monthly = spark.createDataFrame(rows, "kind string, month date, pages bigint, missing bigint")
-    got = {(r["kind"], r["month"]) for r in layout_change_alerts(monthly, months=2, jump=0.3, min_pages=5).collect()}
+    got = {(r["kind"], r["month"]) for r in layout_change_alerts(monthly, months=2, jump=0.3).collect()}
     want = set()
     for kind in {r[0] for r in rows}:
         series = sorted(r for r in rows if r[0] == kind)
         for i, (_, month, pages, missing) in enumerate(series):
             before = series[max(0, i - 2):i]
-            if not before or pages < 5:
+            if not before:
                 continue
             prior = sum(r[3] for r in before) / sum(r[2] for r in before)
             if missing / pages - prior >= 0.3:

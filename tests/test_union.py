@@ -102,8 +102,13 @@ def test_repeat_offenders_match_brute_force(spark):
     got = {r["group_name"]: (r["orders"], r["regulators"], r["names"], r["total_penalty"], r["first_action"], r["last_action"])
            for r in out.collect()}
     groups = _groups(sorted({n.strip() for _, _, n, *_ in rows if n and n.strip()}))
+    orders = {}
+    for row in rows:  # an amended docket is one order, with its greatest penalty
+        kept = orders.setdefault(row[:2], row)
+        if (row[4] or 0) > (kept[4] or 0):
+            orders[row[:2]] = row
     by_group = {}
-    for reg, _, name, day, penalty, _ in rows:
+    for reg, _, name, day, penalty, _ in orders.values():
         if not name or not name.strip():
             continue
         g = groups[name.strip()][0]
@@ -117,6 +122,17 @@ def test_repeat_offenders_match_brute_force(spark):
                        sum(positive) if positive else None, min(days), max(days))
     assert got == want
     assert got["ACME BANK"][:3] == (3, ["CFPB", "FRB", "OCC"], 3)
+    assert "Duo LLC" not in got
+
+
+def test_repeated_links_and_amended_dockets_are_one_order(spark):
+    rows = [
+        ("CFPB", "link", "Acme", None, 4.0), ("CFPB", "link", "Acme", None, 4.0), ("FDIC", "docket", "Acme", None, 1.0),
+        ("FDIC", "docket", "Acme", None, 9.0), ("FDIC", None, "Acme", None, 2.0), ("OCC", "link", "Acme", None, None),
+    ]
+    actions = spark.createDataFrame(rows, "regulator string, source_id string, institution string, action_date date, penalty double")
+    got = sorted((r.regulator, r.source_id or "", r.penalty or 0) for r in U.distinct_orders(actions).collect())
+    assert got == [("CFPB", "link", 4.0), ("FDIC", "", 2.0), ("FDIC", "docket", 9.0), ("OCC", "link", 0)]
 
 
 def test_penalty_history_matches_brute_force(spark):
