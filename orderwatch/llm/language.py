@@ -122,7 +122,10 @@ def _calibrate(model: LanguageModel, held: list, number: dict[str, int], precisi
     order = np.argsort(-scores)
     right = np.cumsum((logits.argmax(1) == truth)[order]) / np.arange(1, len(order) + 1)
     good = np.flatnonzero(right >= precision)
-    model.least_score = float(scores[order[good[-1]]]) if len(good) else 1.0
+    # Precision never costs more than one in a thousand of the right predictions.
+    fair = scores[logits.argmax(1) == truth]
+    limits = [scores[order[good[-1]]]] if len(good) else [1.0]
+    model.least_score = float(min(limits + ([np.quantile(fair, 0.001)] if len(fair) else [])))
     known = np.array([shares[model.seen[used]].sum() for _, used, shares in held])
     model.least_seen = float(np.quantile(known, 0.001)) / 2
     return model
