@@ -98,6 +98,6 @@ def test_layout_change_alerts_match_brute_force(spark):
             prior = sum(r[3] for r in before) / sum(r[2] for r in before)
             if missing / pages - prior >= 0.3:
                 want.add((kind, month))
-    # April jumps from 0.05 to 0.6; May has too few fetches; June's rise over
+    # April jumps from 0.05 to 0.6; May, with few fetches, from 0.35 to 1; June's rise over
     # the pooled April-May share (10 of 14) is below the threshold.
-    assert got == want == {("detail", dt.date(2023, 4, 1))}
+    assert got == want == {("detail", dt.date(2023, 4, 1)), ("detail", dt.date(2023, 5, 1))}
