@@ -58,8 +58,11 @@ def train_dictionary(pages: DataFrame, payload: str, most: int = 400, size: int
     """A compression dictionary from at most ``most`` payloads (of each, at most the first 16 KB
     serve as an example); empty if they are too few to train one."""
     column = F.col(payload)
-    rows = pages.where(F.length(column) > 0).select(F.substring(column, 1, 16_384).alias("p"), F.xxhash64(column).alias("h"))
-    samples = [bytes(r.p) for r in rows.orderBy("h").limit(most).collect()]
+    rows = pages.where(F.length(column) > 0).withColumn("_hash", F.xxhash64(column))
+    # Only hashes are put in order; payloads are read for the chosen ones alone.
+    edge = rows.select("_hash").orderBy("_hash").limit(most).agg(F.max("_hash")).first()[0]
+    chosen = rows.where(F.col("_hash") <= F.lit(edge)).select(F.substring(column, 1, 16_384).alias("p")).limit(most)
+    samples = sorted(bytes(r.p) for r in chosen.collect())
     try:
         return zstandard.train_dictionary(size, samples).as_bytes() if len(samples) >= 20 else b""
     except zstandard.ZstdError:
