@@ -96,7 +96,9 @@ def write_archives(
     )
     total = digests.agg(F.sum("size")).first()[0] or 0
     archives = 1 + int(total // archive_bytes) + pages.sparkSession.sparkContext.defaultParallelism
-    named = rows.repartition(archives, "id").join(revisits, "id", "left").select(
+    # Both sides are dealt alike and only the short one is hashed, so payloads move once and are not sorted.
+    refers = revisits.repartition(archives, "id").hint("shuffle_hash")
+    named = rows.repartition(archives, "id").join(refers, "id", "left").select(
         F.coalesce(F.col("id").cast("string"), F.lit("null")).alias("record_id"), "uri", "payload", "refers_to",
         F.sha2("payload", 256).alias("digest"),
     )
