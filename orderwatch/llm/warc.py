@@ -82,25 +82,24 @@ def write_archives(
     empty table writes no record.  An archive holds about ``archive_bytes`` of payload.
     Other columns are not read.
     """
-    rows = pages.select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("uri"), F.coalesce(F.encode(F.col(html_col), "UTF-8"), F.lit(b"")).alias("payload")
-    )
-    digests = stored(rows.select("id", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("size")), "digests")
+    content = F.coalesce(F.encode(F.col(html_col), "UTF-8"), F.lit(b""))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("uri"), content.alias("payload"), F.sha2(content, 256).alias("digest"))
+    digests = stored(rows.select("id", "digest", F.octet_length("payload").alias("size")), "digests")
     first = (
         digests.where(F.col("size") >= least).groupBy("digest")
         .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("digest", "first")
     )
-    revisits = (
-        spread_join(digests.where(F.col("size") >= least), first, "digest", "id").where(F.col("id") != F.col("first"))
-        .select("id", F.col("first").cast("string").alias("refers_to")).distinct()
+    refers = spread_join(digests, first, "digest", "id", "left").groupBy("id", "digest").agg(
+        F.max(F.when(F.col("id") != F.col("first"), F.col("first"))).cast("string").alias("refers_to")
     )
     total = digests.agg(F.sum("size")).first()[0] or 0
     archives = 1 + int(total // archive_bytes) + pages.sparkSession.sparkContext.defaultParallelism
-    # Both sides are dealt alike and only the short one is hashed, so payloads move once and are not sorted.
-    refers = revisits.repartition(archives, "id").hint("shuffle_hash")
-    named = rows.repartition(archives, "id").join(refers, "id", "left").select(
-        F.coalesce(F.col("id").cast("string"), F.lit("null")).alias("record_id"), "uri", "payload", "refers_to",
-        F.sha2("payload", 256).alias("digest"),
+    # Both sides are dealt alike and only the narrow one is hashed, so payloads move once and
+    # are not sorted.  It has a row for every page: when a joined table turns out empty, Spark
+    # drops the join and deals the payloads a second time.
+    narrow = refers.repartition(archives, "id", "digest").hint("shuffle_hash")
+    named = rows.repartition(archives, "id", "digest").join(narrow, ["id", "digest"], "left").select(
+        F.coalesce(F.col("id").cast("string"), F.lit("null")).alias("record_id"), "uri", "payload", "refers_to", "digest"
     )
     frames = named.mapInPandas(partial(_frames, dictionary=train_dictionary(rows, "payload"), date=date), "value binary")
     frames.select(F.col("value").cast("string")).write.option("lineSep", EMPTY_FRAME).text(path)
