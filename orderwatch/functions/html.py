@@ -3,9 +3,10 @@
 This is the per-row helper behind the page extraction job: it runs inside Spark
 tasks on one page at a time.  The tree follows the browser's repair rules that
 matter for stored enforcement pages: a ``p`` is closed by the next block
-element, an ``li`` by the next ``li``, a stray ``</p>`` opens an empty
-paragraph, end tags that match nothing are ignored, and script, style and
-comment content never becomes text.  Entities are decoded once.
+element, an ``li`` by the next ``li``, a block's end tag closes what is still
+open inside it, a stray ``</p>`` opens an empty paragraph, end tags that match
+nothing are ignored, the first of repeated attributes counts, and script, style
+and comment content never becomes text.  Entities are decoded once.
 
 Selectors support type, ``.class``, ``#id``, ``[attr]``, ``:nth-child(n)``
 and the descendant and child combinators, which is what the sites' layouts need.
@@ -30,10 +31,12 @@ SCOPE_BOUNDARY = frozenset(
     "html table td th caption marquee object applet template button".split()
 )
 LIST_SCOPE_BOUNDARY = SCOPE_BOUNDARY | {"ol", "ul"}
+TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
+TABLE_SCOPE_BOUNDARY = frozenset({"html", "table", "template"})
 SPECIAL = CLOSES_P | SCOPE_BOUNDARY | frozenset(
     "body head frameset iframe img input select textarea tr tbody thead tfoot".split()
 )
-BLOCK = CLOSES_P | frozenset({"tr", "td", "th", "body", "html", "br"})
+BLOCK = CLOSES_P | frozenset({"tr", "td", "th", "body", "html"})
 
 
 class Node:
@@ -75,30 +78,27 @@ class _TreeBuilder(HTMLParser):
         parent.children.append(node)
         return node
 
-    def _in_scope(self, tag, boundary):
-        for node in reversed(self.stack):
-            if node.tag == tag:
+    def _close(self, tags, boundary):
+        """Close the innermost open element of ``tags`` and all inside it, unless
+        an element of ``boundary`` lies between; says whether one was closed."""
+        for pos in range(len(self.stack) - 1, 0, -1):
+            tag = self.stack[pos].tag
+            if tag in tags:
+                del self.stack[pos:]
                 return True
-            if node.tag in boundary:
+            if tag in boundary:
                 return False
         return False
 
-    def _pop_to(self, tag):
-        while len(self.stack) > 1:
-            if self.stack.pop().tag == tag:
-                return
-
     # -- parser callbacks ---------------------------------------------
     def handle_starttag(self, tag, attrs):
-        attrs = {k: ("" if v is None else v) for k, v in attrs}
-        if tag in CLOSES_P and self._in_scope("p", SCOPE_BOUNDARY):
-            self._pop_to("p")
-        if tag == "li" and self._in_scope("li", LIST_SCOPE_BOUNDARY):
-            self._pop_to("li")
+        attrs = {k: v or "" for k, v in reversed(attrs)}
+        if tag in CLOSES_P:
+            self._close({"p"}, SCOPE_BOUNDARY)
+        if tag == "li":
+            self._close({"li"}, LIST_SCOPE_BOUNDARY)
         if tag in ("dd", "dt"):
-            for other in ("dd", "dt"):
-                if self._in_scope(other, SCOPE_BOUNDARY):
-                    self._pop_to(other)
+            self._close({"dd", "dt"}, SCOPE_BOUNDARY)
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
             self.stack.pop()
         node = self._append(tag, attrs)
@@ -109,33 +109,33 @@ class _TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag == "p":
-            if self._in_scope("p", SCOPE_BOUNDARY):
-                self._pop_to("p")
-            else:
-                self._append("p", {})
-            return
-        if tag == "br":
-            self._append("br", {})
-            return
-        if tag in VOID or tag in ("html", "body", "head"):
+        if tag == "br" or (tag == "p" and not self._close({"p"}, SCOPE_BOUNDARY)):
+            self._append(tag, {})
+        elif tag in VOID or tag in ("p", "html", "body", "head"):
             return
-        if tag == "li":
-            if self._in_scope("li", LIST_SCOPE_BOUNDARY):
-                self._pop_to("li")
-            return
-        for pos in range(len(self.stack) - 1, 0, -1):
-            node = self.stack[pos]
-            if node.tag == tag:
-                del self.stack[pos:]
-                return
-            if node.tag in SPECIAL:
-                return
+        elif tag == "li":
+            self._close({"li"}, LIST_SCOPE_BOUNDARY)
+        elif tag in HEADINGS:
+            self._close(HEADINGS, SCOPE_BOUNDARY)
+        elif tag in TABLE_PARTS:
+            self._close({tag}, TABLE_SCOPE_BOUNDARY)
+        elif tag in CLOSES_P:
+            self._close({tag}, SCOPE_BOUNDARY)
+        else:
+            self._close({tag}, SPECIAL)
 
     def handle_data(self, data):
+        """Text arrives in pieces around a stray ``<``; pieces in a row are one text."""
         current = self.stack[-1]
-        if current.tag not in RAW_TEXT and data:
-            current.children.append(data)
+        if current.tag in RAW_TEXT:
+            return
+        if current.children and isinstance(current.children[-1], list):
+            current.children[-1].append(data)
+        else:
+            current.children.append([data])
+
+    def handle_comment(self, data):
+        self.stack[-1].children.append("")
 
 
 def parse(html: str) -> Node:
@@ -156,6 +156,7 @@ def _index(root: Node) -> None:
     todo = [root]
     while todo:
         node = todo.pop()
+        node.children = ["".join(c) if isinstance(c, list) else c for c in node.children]
         if node is not root:
             node.pre = len(order)
             order.append(node)
@@ -314,34 +315,33 @@ def plain_text(node: Node) -> str:
     return "".join(_texts(node)).strip()
 
 
-_WS_RUN = re.compile(r"[^\S\n]+")
+_BLOCK_EDGE = object()
 
 
 def rendered_text(node: Node) -> str:
     """Text as a browser shows it: hidden parts left out, white space runs collapsed
-    to one space, ``br`` and block edges as line breaks, lines trimmed."""
-    out = []
+    to one space, lines trimmed.  Every ``br`` ends a line; a block's edge ends the
+    line only if it has text."""
+    lines, line, todo = [], [], [node]
 
-    def walk(item):
-        if isinstance(item, str):
-            out.append(item.replace("\n", " ").replace("\r", " "))
-            return
-        if item.hidden:
-            return
-        if item.tag == "br":
-            out.append("\n")
-            return
-        block = item.tag in BLOCK and item is not node
-        if block:
-            out.append("\n")
-        for child in item.children:
-            walk(child)
-        if block:
-            out.append("\n")
-
-    if node.hidden:
-        return ""
-    walk(node)
-    lines = [_WS_RUN.sub(" ", line).strip() for line in "".join(out).split("\n")]
-    text = "\n".join(lines)
-    return re.sub(r"\n{2,}", "\n", text).strip("\n") if "\n" in text else text
+    def end_line(keep_empty):
+        text = " ".join("".join(line).split())
+        line.clear()
+        if text or keep_empty:
+            lines.append(text)
+
+    while todo:
+        item = todo.pop()
+        if item is _BLOCK_EDGE:
+            end_line(False)
+        elif isinstance(item, str):
+            line.append(item)
+        elif item.hidden:
+            continue
+        elif item.tag == "br":
+            end_line(True)
+        else:
+            edge = [_BLOCK_EDGE] if item.tag in BLOCK and item is not node else []
+            todo += [*edge, *reversed(item.children), *edge]
+    end_line(False)
+    return "\n".join(lines).strip("\n")

@@ -34,7 +34,7 @@ from orderwatch.plans import union as U
 from orderwatch.session import materialize, work_dir
 from orderwatch.sources import exports as X
 from orderwatch.sources.pages import latest_snapshots, read_table, failed_fetches
-from orderwatch.sources.register import null_na_tokens, validate_columns
+from orderwatch.sources.register import REGISTER_COLUMNS, null_na_tokens, validate_columns
 from orderwatch.sources.reports import read_dated_report, write_dated_report
 
 
@@ -229,15 +229,28 @@ def consumer_bureau_report(spark, base):
 
 
 def write_dated_report_job(spark, base, run_date="2024-12-31", out_base=None):
-    """Write the consumer bureau report under its run date twice (a same-day
-    rerun) and return that run's rows as read back."""
+    """Write the consumer bureau report under its run date and return that run's
+    rows as read back."""
     out_base = out_base or work_dir(spark, "dated_reports")
     report = CB.consumer_bureau_report(_fetches(spark, base)).drop("issues")
     write_dated_report(report, out_base, run_date)
-    write_dated_report(report, out_base, run_date)
     return read_dated_report(spark, out_base, run_date).orderBy("ordinal")
 
 
+def select_fields(spark, base, fields=("initial_filing_date", "products", "civil_money_penalty")):
+    """The consumer bureau report with only the chosen fields."""
+    return CB.select_fields(_fetches(spark, base), fields)
+
+
+def report_csv_run(spark, base, run_date="2024-12-31", out_base=None):
+    """Write the reserve board report as CSV under its run date and return that
+    run's rows as read back."""
+    out_base = out_base or work_dir(spark, "csv_reports")
+    report = CB.flatten_lists(RB.reserve_board_report(_register(spark, base), _fetches(spark, base)), ("issues",))
+    write_dated_report(report, out_base, run_date, "csv")
+    return read_dated_report(spark, out_base, run_date, "csv", report.schema)
+
+
 def reserve_board_report_from(spark, register, fetches, out_base=None, run_date="2024-12-31") -> DataFrame:
     out_base = out_base or work_dir(spark, "reserve_board_report")
     report = RB.reserve_board_report(register, fetches)
@@ -284,7 +297,7 @@ def flag_penalty_action(spark, base):
 def register_ingest(spark, base, quarantine_path=None):
     """Typed register rows; rows with an unusable effective date go to a
     quarantine table written beside the job's output."""
-    rows, quarantine = R.register_ingest(_register(spark, base))
+    rows, quarantine = R.register_ingest(validate_columns(read_table(spark, base, "fed_register"), REGISTER_COLUMNS))
     quarantine.write.mode("errorifexists").parquet(quarantine_path or work_dir(spark, "register_quarantine"))
     return rows.select(
         "row_no", "effective_date", "banking_organization", "individual", "individual_affiliation",
@@ -423,6 +436,12 @@ def penalty_history(spark, base):
     return U.penalty_history(actions, U.institution_alias_groups(actions))
 
 
+def institution_registry_matches(spark, base):
+    """Orders of firms that no other regulator's export names."""
+    actions = materialize(_actions(spark, base))
+    return U.institution_registry_matches(actions, U.institution_alias_groups(actions))
+
+
 def distinct_institutions_approx(spark, base):
     return U.distinct_institutions_approx(_actions(spark, base))
 

@@ -9,7 +9,7 @@ from orderwatch.config import CUTOFF_DATE, RESERVE_BOARD
 from orderwatch.functions.dates import parse_mdy
 from orderwatch.functions.links import complete_root_relative
 from orderwatch.operators.press import is_penalty_action
-from orderwatch.sources.register import PERSONAL_COLUMNS
+from orderwatch.sources.register import PERSONAL_COLUMNS, REGISTER_COLUMNS, null_na_tokens
 from orderwatch.functions.sql_fragments import CUTOFF, mdy
 from orderwatch.sources.register import SCAN_REGISTER_SQL
 
@@ -53,18 +53,21 @@ def in_scope_register(register: DataFrame, cutoff: str = CUTOFF_DATE, site=RESER
 def register_ingest(register: DataFrame):
     """Typed register rows and a quarantine of rows with an unusable effective date.
 
-    Returns ``(rows, quarantine)``.  ``rows`` has both dates typed; the
-    quarantine keeps the row number, the raw date text and a reason.
+    ``register`` is the table as downloaded.  Returns ``(rows, quarantine)``.
+    ``rows`` has missing-value tokens as nulls and both dates typed; the quarantine
+    keeps the row number, the date text as it was written and a reason.
     """
-    typed = register.withColumn("_effective", parse_mdy(F.col("effective_date"))).withColumn(
+    texts = [c for c in REGISTER_COLUMNS if c != "row_no"]
+    clean = null_na_tokens(register.withColumn("_raw", F.col("effective_date")), texts)
+    typed = clean.withColumn("_effective", parse_mdy(F.col("effective_date"))).withColumn(
         "_termination", parse_mdy(F.col("termination_date"))
     )
     rows = typed.where(F.col("_effective").isNotNull()).withColumn(
         "effective_date", F.col("_effective")
-    ).withColumn("termination_date", F.col("_termination")).drop("_effective", "_termination")
+    ).withColumn("termination_date", F.col("_termination")).drop("_effective", "_termination", "_raw")
     quarantine = typed.where(F.col("_effective").isNull()).select(
         "row_no",
-        F.col("effective_date").alias("raw_effective_date"),
+        F.col("_raw").alias("raw_effective_date"),
         F.when(F.col("effective_date").isNull(), F.lit("missing_effective_date"))
         .otherwise(F.lit("unparsable_effective_date"))
         .alias("reason"),

@@ -24,6 +24,8 @@ REPORT_COLUMNS = (
     "ordinal", "link", "institution", "forum", "court", "docket_number", "initial_filing_date",
     "status", "products", "description", "civil_money_penalty", "redress_amount", "issues",
 )
+#: Report fields that a user may leave out.
+OPTIONAL_FIELDS = (*ARRAY_FIELDS, "description", "civil_money_penalty", "redress_amount")
 
 
 def detail_snapshots(fetches: DataFrame, site=CONSUMER_BUREAU) -> DataFrame:
@@ -70,7 +72,9 @@ def flatten_lists(df: DataFrame, columns=ARRAY_FIELDS) -> DataFrame:
     )
 
 
-def consumer_bureau_rows(fetches: DataFrame, site=CONSUMER_BUREAU, cutoff: str = LISTING_CUTOFF, fields=ALL_FIELDS) -> DataFrame:
+def consumer_bureau_rows(
+    fetches: DataFrame, site=CONSUMER_BUREAU, cutoff: str = LISTING_CUTOFF, fields=ALL_FIELDS, amounts: bool = True
+) -> DataFrame:
     """Report rows with list fields still as arrays, plus the entry's ``date_raw``.
 
     ``fetches`` is scanned for the listing and for the order pages; only order
@@ -82,7 +86,7 @@ def consumer_bureau_rows(fetches: DataFrame, site=CONSUMER_BUREAU, cutoff: str =
     wanted = links.select(F.col("link").alias("url")).distinct()
     # Drop fetches of unlinked pages before the snapshot shuffle.
     snaps = latest_snapshots(fetches.where(is_detail_url(site=site)).join(wanted, "url", "left_semi"))
-    details = order_details_from_snapshots(snaps, fields).withColumn("_found", F.lit(True))
+    details = order_details_from_snapshots(snaps, fields, amounts).withColumn("_found", F.lit(True))
     joined = links.join(details, links["link"] == details["url"], "left").drop("url")
     return joined.withColumn(
         "issues",
@@ -94,3 +98,19 @@ def consumer_bureau_report(fetches: DataFrame, site=CONSUMER_BUREAU, cutoff: str
     """The report: one row per in-scope listing link, list fields joined by ``', '``."""
     rows = consumer_bureau_rows(fetches, site, cutoff)
     return flatten_lists(rows.select(*REPORT_COLUMNS))
+
+
+def select_fields(fetches: DataFrame, fields, site=CONSUMER_BUREAU, cutoff: str = LISTING_CUTOFF) -> DataFrame:
+    """The report with only the chosen ones of ``OPTIONAL_FIELDS``, in that order, after
+    ordinal, link and institution.
+
+    Rows and values are those of the full report.  Only what the choice needs is parsed:
+    amounts are looked for in the description even when it isn't shown.
+    """
+    unknown = set(fields) - set(OPTIONAL_FIELDS)
+    if unknown:
+        raise ValueError(f"no such report fields: {sorted(unknown)}")
+    details = tuple(f for f in ALL_FIELDS if f in fields)
+    amounts = "civil_money_penalty" in fields or "redress_amount" in fields
+    rows = consumer_bureau_rows(fetches, site, cutoff, details, amounts)
+    return flatten_lists(rows.select("ordinal", "link", "institution", *[f for f in OPTIONAL_FIELDS if f in fields]))

@@ -196,6 +196,23 @@ def repeat_offenders(actions: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def institution_registry_matches(actions: DataFrame, groups: DataFrame) -> DataFrame:
+    """``regulator, source_id, institution, group_name, action_date, penalty``: orders whose
+    firm (alias group) has no order in the export of another regulator.
+
+    The exports are the deposit insurer's and the currency office's.  Repeated orders are
+    kept; an order without an institution name has nothing to match and is left out.
+    """
+    named = actions.withColumn("name", strip_ws(F.col("institution"))).join(groups.select("name", "group_name"), "name")
+    exports = named.where(F.col("regulator").isin("FDIC", "OCC")).groupBy("group_name").agg(
+        F.min("regulator").alias("_first"), F.max("regulator").alias("_last")
+    )
+    elsewhere = (F.col("_first") != F.col("regulator")) | (F.col("_last") != F.col("regulator"))
+    return named.join(exports, "group_name", "left").where(~F.coalesce(elsewhere, F.lit(False))).select(
+        "regulator", "source_id", "institution", "group_name", "action_date", "penalty"
+    )
+
+
 def penalty_history(actions: DataFrame, groups: DataFrame) -> DataFrame:
     """``group_name, regulator, source_id, institution, action_date, penalty,
     orders_to_date, penalty_to_date``: every dated in-scope order of a firm

@@ -102,3 +102,31 @@ def test_first_match_scoping_and_attributes():
 def test_hidden_elements_are_left_out_of_rendered_text():
     doc = '<p>shown <span style="display: none">gone</span>too<br>next</p>'
     assert texts(doc, "p", H.rendered_text) == ["shown too\nnext"]
+
+
+def test_an_end_tag_closes_what_is_open_inside_its_element():
+    for unclosed in ("<p>one", "<ul><li>one", "<h2>one"):
+        doc = f'<div class="a">{unclosed}</div><div class="b">two</div>'
+        assert texts(doc, ".a") == ["one"]
+        assert texts(doc, ".b:nth-child(2)") == ["two"]
+    assert texts("<h2>one</h3><b>two</b>", "h2") == ["one"]
+    assert texts("<table><tr><td><p>one</td><td>two</td></tr></table>", "td") == ["one", "two"]
+
+
+def test_each_br_ends_a_line_and_block_edges_only_lines_with_text():
+    assert texts("<div>a<br><br>b</div>", "div", H.rendered_text) == ["a\n\nb"]
+    assert texts("<article>a<br><p>b</p><p> </p><p>c</p></article>", "article", H.rendered_text) == ["a\nb\nc"]
+
+
+def test_a_stray_angle_bracket_does_not_split_text():
+    assert texts("<p>rate < 5 and > 3</p>", "p") == ["rate < 5 and > 3"]
+
+
+def test_the_first_of_repeated_attributes_counts():
+    assert texts('<p class="x" class="y">a</p>', ".x") == ["a"]
+    assert texts('<p class="x" class="y">a</p>', ".y") == []
+
+
+def test_deep_nesting_is_read():
+    doc = '<h3 class="title">' + "<b>" * 5000 + "deep" + "</b>" * 5000 + "</h3>"
+    assert texts(doc, ".title", H.rendered_text) == ["deep"]

@@ -52,3 +52,18 @@ def test_dates_need_four_digit_years_and_real_days(spark):
     got = {r["row_no"]: r["effective_date"] for r in parse_register_dates(df).collect()}
     assert got[3].isoformat() == "2023-02-28"
     assert [got[k] for k in (1, 2, 4, 5)] == [None] * 4
+
+
+def test_quarantine_keeps_the_date_as_written(spark):
+    from orderwatch.operators.register import register_ingest
+    from orderwatch.sources.register import REGISTER_COLUMNS
+
+    dates = ["1/2/2024", "N/A", "", None, "2/30/2024"]
+    rows = [(i, d, "N/A", *["x"] * 6, "3/4/2024") for i, d in enumerate(dates)]
+    schema = "row_no long, " + ", ".join(f"{c} string" for c in REGISTER_COLUMNS[1:])
+    good, quarantine = register_ingest(spark.createDataFrame(rows, schema))
+    (row,) = good.collect()
+    assert good.columns == list(REGISTER_COLUMNS)
+    assert (row["row_no"], str(row["effective_date"]), row["banking_organization"], str(row["termination_date"])) == (0, "2024-01-02", None, "2024-03-04")
+    missing, bad = "missing_effective_date", "unparsable_effective_date"
+    assert sorted(map(tuple, quarantine.collect())) == [(1, "N/A", missing), (2, "", missing), (3, None, missing), (4, "2/30/2024", bad)]

@@ -101,3 +101,43 @@ def test_layout_change_alerts_match_brute_force(spark):
     # April jumps from 0.05 to 0.6; May, with few fetches, from 0.35 to 1; June's rise over
     # the pooled April-May share (10 of 14) is below the threshold.
     assert got == want == {("detail", dt.date(2023, 4, 1)), ("detail", dt.date(2023, 5, 1))}
+
+
+def test_csv_run_reads_back_every_text(spark, scratch):
+    # Made-up texts that CSV writers and readers tend to change.
+    texts = [
+        None, "", " ", "  edges  ", "a,b", 'say "no"', '"', "\\", "a\\", '\\"', "line\nbreak", "a\r\nb", "a\rb", "ends\n",
+        "Société Générale", "007", "1.50", "2024-01-02", "NA", "null", "#note", "'", "\t",
+    ]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "row_no long, first string, last string")
+    base = os.path.join(scratch, "csv")
+    write_dated_report(df.limit(1), base, "2024-12-30", "csv")
+    for _ in range(2):
+        write_dated_report(df, base, "2024-12-31", "csv")
+    back = read_dated_report(spark, base, "2024-12-31", "csv", df.schema).orderBy("row_no").collect()
+    assert [tuple(r) for r in back] == [(i, t, t, "20241231") for i, t in enumerate(texts)]
+    assert read_dated_report(spark, base, "2024-12-30", "csv").count() == 1
+
+
+def test_reserve_board_report_survives_csv(spark, sf001, scratch):
+    from orderwatch import jobs
+
+    back = jobs.report_csv_run(spark, sf001, out_base=os.path.join(scratch, "csv"))
+    report = jobs.reserve_board_report(spark, sf001)
+    want = {r["row_no"]: {**r.asDict(), "issues": ", ".join(r["issues"]), "run_date": "20241231"} for r in report.collect()}
+    assert want and {r["row_no"]: r.asDict() for r in back.collect()} == want
+
+
+def test_chosen_fields_equal_the_full_report(spark, sf001):
+    import pytest
+
+    from orderwatch.plans import consumer_bureau as CB
+
+    fetches = spark.read.parquet(os.path.join(sf001, "web_pages.parquet"))
+    full = CB.consumer_bureau_report(fetches).orderBy("ordinal").collect()
+    for fields in ((), ("civil_money_penalty",), ("redress_amount", "court"), ("products", "initial_filing_date"), CB.OPTIONAL_FIELDS):
+        got = CB.select_fields(fetches, fields).orderBy("ordinal")
+        assert got.columns == ["ordinal", "link", "institution", *[f for f in CB.OPTIONAL_FIELDS if f in fields]]
+        assert [tuple(r) for r in got.collect()] == [tuple(r[c] for c in got.columns) for r in full]
+    with pytest.raises(ValueError, match="colour"):
+        CB.select_fields(fetches, ["colour"])

@@ -165,3 +165,15 @@ def test_penalty_history_matches_brute_force(spark):
         want[sid] = (g, len(before), total)
     assert got == want
     assert got["b"][1:] == (3, Decimal(10))
+
+
+def test_registry_matches_need_another_regulators_export(spark):
+    rows = [
+        ("CFPB", "c1", "Acme Bank"), ("FDIC", "f1", "ACME BANK, N.A."), ("FRB", "1", " Acme Bank "),
+        ("FDIC", "f2", "Solo Trust"), ("FDIC", "f2", "Solo Trust"), ("CFPB", "c2", "Lone LLC"), ("FRB", "2", "lone"),
+        ("OCC", "o1", "Both"), ("FDIC", "f3", "both"), ("FRB", "3", None), ("FRB", "4", "  "),
+    ]
+    actions = spark.createDataFrame([(*r, None, None) for r in rows], "regulator string, source_id string, institution string, action_date date, penalty decimal(38,5)")
+    found = U.institution_registry_matches(actions, U.institution_alias_groups(actions)).collect()
+    # The only export that names Acme is the deposit insurer's own.
+    assert sorted(r["source_id"] for r in found) == ["2", "c2", "f1", "f2", "f2"]
