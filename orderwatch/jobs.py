@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a Spark session and a folder of Parquet tables
 (``web_pages``, ``fed_register``, ``fdic_export``, ``occ_export``,
-``occ_documents``, ``product_terms``) and returns its result as a DataFrame.
+``occ_documents``, ``order_texts``, ``product_terms``) and returns its result as a DataFrame.
 
 Jobs that write (dated reports, quarantines, streaming tables) put their
 output under the session's checkpoint folder unless given a path.
@@ -26,6 +26,7 @@ from orderwatch.operators.press import with_penalty_amounts
 from orderwatch.operators import register as R
 from orderwatch.plans import agencies as A
 from orderwatch.plans import consumer_bureau as CB
+from orderwatch.plans import documents as D
 from orderwatch.plans import monitoring as M
 from orderwatch.plans import products as P
 from orderwatch.plans import reserve_board as RB
@@ -507,6 +508,32 @@ def review_reason_counts(spark, base):
     return V.review_reason_counts(remediation_queue(spark, base))
 
 
+# -- order documents -----------------------------------------------------------------------
+
+def _order_documents(spark, base):
+    return D.order_documents(
+        R.in_scope_register(_register(spark, base)),
+        A.fdic_in_scope(read_table(spark, base, "fdic_export")),
+        A.occ_in_scope(read_table(spark, base, "occ_export"), read_table(spark, base, "occ_documents")),
+        read_table(spark, base, "order_texts"),
+    )
+
+
+def order_text_product_types(spark, base):
+    return D.order_text_product_types(
+        _order_documents(spark, base), read_table(spark, base, "order_texts"), read_table(spark, base, "product_terms")
+    )
+
+
+def order_text_amounts(spark, base):
+    return D.order_text_amounts(_order_documents(spark, base), read_table(spark, base, "order_texts"))
+
+
+def attachment_penalties(spark, base):
+    report = RB.reserve_board_report(_register(spark, base), _fetches(spark, base))
+    return D.attachment_penalties(report, read_table(spark, base, "order_texts"))
+
+
 # -- products ------------------------------------------------------------------------------
 
 def summarize_product_types(spark, base):

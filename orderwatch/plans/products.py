@@ -13,10 +13,13 @@ from orderwatch.config import CUTOFF_DATE
 from orderwatch.functions.dates import parse_display_date
 from orderwatch.functions.money import AMOUNT_TYPE, parse_amount
 from orderwatch.functions.text import strip_ws
+from orderwatch.operators.attribution import computed_once
 from orderwatch.session import materialize
 
 # Terms are looked up by their first characters, at most this many.
 GRAM = 3
+# Characters of a text that are looked at together, at least.
+CHUNK = 1000
 
 
 def clean_terms(terms: DataFrame) -> DataFrame:
@@ -34,16 +37,21 @@ def match_terms(texts: DataFrame, terms: DataFrame, text: str = "description", k
     ``key`` is a column name or a list of them.  Every text position becomes a row
     holding the next ``longest term`` characters; it joins the terms that start with
     the same characters (``GRAM`` of them, or the whole of a shorter term) and keeps
-    those the window starts with.  Each row is bounded by the dictionary, and the
-    whole text is never carried per position.
+    those the window starts with.  Texts are cut into chunks first, each with the start
+    of the next, so the time for a text grows with its length and not with its square.
     """
     keys = [key] if isinstance(key, str) else list(key)
     dictionary = materialize(clean_terms(terms).withColumn("_g", F.substring("term", 1, GRAM)))
     bounds = dictionary.agg(F.max(F.length("term")).alias("longest"), F.sort_array(F.collect_set(F.length("_g"))).alias("grams")).first()
-    lowered = texts.select(*keys, F.lower(F.col(text)).alias("_t")).where(F.length("_t") > 0)
+    longest = bounds["longest"] or 1
+    cut = F.regexp_extract_all(F.lower(F.col(text)), F.lit(f"(?s).{{1,{max(CHUNK, longest)}}}"), F.lit(0))
+    chunks = computed_once(texts.select(*keys, cut.alias("_c")))
+    following = lambda i: F.coalesce(F.substring(F.get("_c", i + 1), 1, longest - 1), F.lit(""))
+    pieces = F.transform("_c", lambda c, i: F.struct(F.length(c).alias("n"), F.concat(c, following(i)).alias("t")))
     windows = (
-        lowered.select(*keys, "_t", F.explode(F.sequence(F.lit(1), F.length("_t"))).alias("_i"))
-        .select(*keys, F.substring("_t", F.col("_i"), bounds["longest"] or 1).alias("_w"))
+        chunks.select(*keys, F.explode(pieces).alias("_p"))
+        .select(*keys, "_p", F.explode(F.sequence(F.lit(1), F.col("_p.n"))).alias("_i"))
+        .select(*keys, F.substring("_p.t", F.col("_i"), longest).alias("_w"))
         .distinct()
         .withColumn("_g", F.explode(F.array(*[F.substring("_w", 1, n) for n in bounds["grams"] or [1]])))
     )

@@ -66,3 +66,14 @@ def test_dictionary_matches_brute_force(spark):
     assert got == want
     none = P.summarize_product_types(details, dictionary.limit(0)).collect()
     assert {r["url"]: r["products"] for r in none} == {url: [] for url, _ in texts}
+
+
+def test_terms_are_found_wherever_chunks_of_a_text_meet(spark):
+    lead = [*range(980, 1004), 1990, 1999, 2000, 5000]
+    texts = spark.createDataFrame(
+        [(f"{n}", "é" * (n - 1) + "😀" + "Student Loan" + "é" * (n % 3)) for n in lead] + [("none", "é" * 3000), ("empty", ""), ("null", None)],
+        "url string, description string",
+    )
+    terms = spark.createDataFrame([("student loan", "Loans"), ("n", "One letter")], "term string, product string")
+    got = {tuple(r) for r in P.match_terms(texts, terms).distinct().collect()}
+    assert got == {(f"{n}", p) for n in lead for p in ("Loans", "One letter")}
