@@ -67,7 +67,7 @@ def detail_fields(snapshots: DataFrame, fields=ALL_FIELDS, with_labels: bool = F
         "institution": F.col("institution"),
         "forum": F.col("forum"),
         "court": F.when(
-            _labelled("Court"), F.transform("court_raw", lambda x: F.substring(x, 6, 1 << 30))
+            _labelled("Court"), F.transform("court_raw", lambda x: F.substr(x, F.lit(6)))
         ),
         "docket_number": F.when(
             _labelled("Docket number"),

@@ -25,6 +25,7 @@ from orderwatch.functions.names import clean_name
 from orderwatch.functions.text import strip_ws
 from orderwatch.plans.agencies import is_individual
 from orderwatch.plans.products import match_terms
+from orderwatch.plans.union import distinct_orders
 from orderwatch.session import materialize
 
 ORDER_KEYS = ("regulator", "source_id")
@@ -109,7 +110,8 @@ def penalty_vs_register_amounts(frb_rows: DataFrame, fdic_scope: DataFrame, occ_
     export total.
 
     Only stated amounts take part: press rows whose penalty is a number above
-    zero (not a review flag) and export rows with a positive amount.  Each side
+    zero (not a review flag) and export orders with a positive amount; a docket
+    exported several times is one order with its greatest amount.  Each side
     is summed per institution key and month before the join, so the join is one
     row against one row.
     """
@@ -121,15 +123,16 @@ def penalty_vs_register_amounts(frb_rows: DataFrame, fdic_scope: DataFrame, occ_
         "banking_organization", "effective_date", "penalty", "press",
     )
     exports = fdic_scope.select(
-        F.lit("FDIC").alias("regulator"), F.col("respondent").alias("institution"),
-        F.col("issued_date").alias("action_date"), "penalty",
+        F.lit("FDIC").alias("regulator"), F.col("docket_number").alias("source_id"),
+        F.col("respondent").alias("institution"), F.col("issued_date").alias("action_date"), "penalty",
     ).unionByName(
         occ_scope.select(
-            F.lit("OCC").alias("regulator"), "institution", F.col("start_date").alias("action_date"), "penalty"
+            F.lit("OCC").alias("regulator"), F.col("docket_number").alias("source_id"), "institution",
+            F.col("start_date").alias("action_date"), "penalty",
         )
     )
     stated = _per_institution_month(
-        exports, "institution", "action_date", "penalty", "export", extra=(F.col("regulator"),)
+        distinct_orders(exports), "institution", "action_date", "penalty", "export", extra=(F.col("regulator"),)
     )
     joined = press.join(stated, ["institution_key", "month"])
     return joined.select(

@@ -98,7 +98,7 @@ def is_listing_url(url: Column = None, site=CONSUMER_BUREAU) -> Column:
 def is_detail_url(url: Column = None, site=CONSUMER_BUREAU) -> Column:
     """An order page: the listing path followed by a further path segment."""
     u = F.col("url") if url is None else url
-    rest = F.substring(u, len(site.listing_url) + 1, 1 << 30)
+    rest = F.substr(u, F.lit(len(site.listing_url) + 1))
     return u.startswith(site.listing_url) & (F.length(rest) > 0) & ~rest.startswith("?") & ~rest.startswith("#") & ~rest.startswith("/")
 
 

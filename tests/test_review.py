@@ -106,6 +106,13 @@ def test_penalty_cross_check_matches_brute_force(spark):
     assert {k[0] for k in got} == {"acme bank", "beta"}
 
 
+def test_penalty_cross_check_counts_an_amended_docket_once(spark):
+    frb = _frb(spark, [(1, D(2023, 1, 5), "Acme Bank", "Civil Money Penalty", "t", "b", "90", [])])
+    fdic = spark.createDataFrame([("F-1", "Acme Bank", D(2023, 1, 9), "CMP", Decimal(a)) for a in (50, 90)], FDIC_SCOPE_SCHEMA)
+    row = V.penalty_vs_register_amounts(frb, fdic, spark.createDataFrame([], OCC_SCOPE_SCHEMA)).first()
+    assert (row["export_orders"], row["export_penalty"], row["agrees"]) == (1, Decimal(90), True)
+
+
 def test_review_queue_reasons_and_order(spark):
     cfpb = spark.createDataFrame([
         ("https://x/a", "Acme", "1,000", ["page_missing"], "2023-01-01T00:00:00"),
