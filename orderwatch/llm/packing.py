@@ -1,16 +1,19 @@
 """Packing documents into token windows with related neighbours.
 
-Documents are dealt over shards, each with its own BM25 index over token ids.  A seed
-document opens a window, the index returns its best unused neighbours, and they fill
-the window in that order.  The last one is cut where the window ends, and its rest
-opens the next window.
+Documents are ordered by their rarest terms and cut into shards, so those that share
+such terms meet in one BM25 index over token ids, however many shards there are.  Term
+rarities come from all documents.  A seed document opens a window, the index returns
+its best unused neighbours, and they fill the window in that order.  The last one is
+cut where the window ends, and its rest opens the next window.
 """
 
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from dataclasses import dataclass
+from functools import cached_property, lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -19,8 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orderwatch.llm.common import stored
+
 #: Bytes of text for each shard; its tokens and index take about ten times that in memory.
 SHARD_BYTES = 2_000_000
+#: Terms that place a document among the others.
+ROUTE_TERMS = 4
+#: Documents drawn for each shard to find where shards begin.
+DRAWN = 20
 #: Words whose tokens a worker remembers before it starts anew.
 KNOWN_WORDS = 1_000_000
 MARKS = b".,;:!?#$%&*|"
@@ -88,22 +97,79 @@ def _words_of(definition: str) -> WordTokens:
     return WordTokens(definition)
 
 
-def _pieces(batches: Iterator[pd.DataFrame], definition, window: int, end: int) -> Iterator[pd.DataFrame]:
+def _pieces(batches: Iterator[pd.DataFrame], definition, window: int, end: int, width: str) -> Iterator[pd.DataFrame]:
     """Each document's tokens and its end token, cut into windows; the last piece may be shorter."""
     tokens = _words_of(definition.value)
     for batch in batches:
         for at in range(0, len(batch), 500):
             part, rows = batch.iloc[at : at + 500], []
             for doc, ids in zip(part["id"], tokens.encode([t or "" for t in part["text"]])):
-                ids = np.append(ids, np.uint32(end))
-                rows += [(doc, i, len(ids), ids[i : i + window].tobytes()) for i in range(0, len(ids), window)]
-            yield pd.DataFrame(rows, columns=["id", "start", "doc_tokens", "ids"])
+                ids = np.append(ids, np.uint32(end)).astype(width)
+                rows += [(doc, i, len(ids), min(window, len(ids) - i), ids[i : i + window].tobytes()) for i in range(0, len(ids), window)]
+            yield pd.DataFrame(rows, columns=["id", "start", "doc_tokens", "length", "ids"])
+
+
+@dataclass
+class Corpus:
+    """How many documents hold each term, how many there are, and their mean length."""
+
+    found: np.ndarray
+    documents: int
+    mean: float
+
+    @cached_property
+    def rarity(self) -> np.ndarray:
+        # Terms in over half of the documents tell nothing and have no weight.
+        return np.maximum(np.log((self.documents - self.found + 0.5) / (self.found + 0.5)), 0)
+
+    @classmethod
+    def of(cls, documents: list[np.ndarray]) -> Corpus:
+        found = np.bincount(np.concatenate([np.unique(d) for d in documents]))
+        return cls(found, len(documents), float(np.mean([len(d) for d in documents])))
+
+    def route(self, document: np.ndarray, least: int) -> bytes:
+        """The rarest terms of a document that at least ``least`` documents hold, as a sort key."""
+        terms = np.unique(document)
+        terms = terms[self.found[terms] >= least]
+        rarest = terms[np.argsort(self.found[terms], kind="stable")[:ROUTE_TERMS]]
+        return rarest.astype(">u4").tobytes().ljust(4 * ROUTE_TERMS, b"\0")
+
+
+def _term_counts(batches: Iterator[pd.DataFrame], width: str, terms: int) -> Iterator[pd.DataFrame]:
+    found = np.zeros(terms, np.int64)
+    for batch in batches:
+        for ids in batch["ids"]:
+            found[np.unique(np.frombuffer(ids, width))] += 1
+    held = np.flatnonzero(found)
+    yield pd.DataFrame({"term": held, "found": found[held]})
+
+
+def _keys(rows: pd.DataFrame, corpus, width: str, least: int) -> list[bytes]:
+    """Routes of documents; the hash at their end parts those with the same terms, such as copies."""
+    return [
+        corpus.value.route(np.frombuffer(ids, width), least) + (mark + (1 << 63)).to_bytes(8, "big")
+        for ids, mark in zip(rows["ids"], rows["mark"].tolist())
+    ]
+
+
+def _drawn_keys(batches: Iterator[pd.DataFrame], corpus, width: str, least: int) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"route": _keys(batch, corpus, width, least), "length": batch["length"]})
+
+
+def _sharded(batches: Iterator[pd.DataFrame], corpus, width: str, least: int, starts, window: int) -> Iterator[pd.DataFrame]:
+    """Full windows go anywhere, as they need no neighbours; the others to the shard that holds their key."""
+    for batch in batches:
+        shard = batch["mark"].to_numpy() % (len(starts.value) + 1)
+        part = (batch["length"] < window).to_numpy()
+        shard[part] = [bisect_right(starts.value, key) for key in _keys(batch[part], corpus, width, least)]
+        yield batch.drop(columns="mark").assign(shard=shard)
 
 
 class Bm25:
     """An inverted index from token ids to the documents of one shard."""
 
-    def __init__(self, documents: list[np.ndarray]) -> None:
+    def __init__(self, documents: list[np.ndarray], corpus: Corpus) -> None:
         self.terms = [np.unique(d, return_counts=True) for d in documents]
         owners = np.repeat(np.arange(len(documents)), [len(t) for t, _ in self.terms])
         terms = np.concatenate([t for t, _ in self.terms])
@@ -113,9 +179,8 @@ class Bm25:
         self.known, at = np.unique(terms[order], return_index=True)
         self.bounds = np.append(at, len(terms))
         found = np.diff(self.bounds)
-        # Terms in over half of the documents tell nothing and have no weight.
-        rarity = np.maximum(np.log((len(documents) - found + 0.5) / (found + 0.5)), 0)
-        norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * sizes[owners] / sizes.mean())
+        rarity = corpus.rarity[self.known]
+        norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * sizes[owners] / corpus.mean)
         self.owners = owners[order]
         self.weights = (counts * (SATURATION + 1) / (counts + norm))[order] * np.repeat(rarity, found)
         self.telling = rarity > 0
@@ -130,9 +195,12 @@ class Bm25:
         return np.bincount(self.owners[postings], self.weights[postings], minlength=len(self.terms))
 
 
-def fill_windows(documents: list[np.ndarray], window: int) -> list[list[tuple[int, int, int]]]:
-    """Windows of ``(document, from, to)`` that hold every token once; only the last may be short."""
-    index, unused = Bm25(documents), np.ones(len(documents), bool)
+def fill_windows(documents: list[np.ndarray], window: int, corpus: Corpus | None = None) -> list[list[tuple[int, int, int]]]:
+    """Windows of ``(document, from, to)`` that hold every token once; only the last may be short.
+
+    Terms are as rare as in ``corpus``, by default ``documents`` themselves.
+    """
+    index, unused = Bm25(documents, corpus or Corpus.of(documents)), np.ones(len(documents), bool)
     longest = iter(np.argsort([-len(d) for d in documents], kind="stable"))
     windows, rest = [], None
     while rest or unused.any():
@@ -154,19 +222,19 @@ def fill_windows(documents: list[np.ndarray], window: int) -> list[list[tuple[in
     return windows
 
 
-def _pack_shard(rows: pd.DataFrame, window: int) -> pd.DataFrame:
+def _pack_shard(rows: pd.DataFrame, window: int, width: str, corpus) -> pd.DataFrame:
     rows = rows.sort_values(["id", "start"], kind="stable", ignore_index=True)
-    ids = [np.frombuffer(b, np.uint32) for b in rows["ids"]]
+    ids = [np.frombuffer(b, width) for b in rows["ids"]]
     full = [i for i, x in enumerate(ids) if len(x) == window]
     part = [i for i, x in enumerate(ids) if len(x) < window]
     windows = [[(i, 0, window)] for i in full]
     if part:
-        windows += [[(part[i], a, b) for i, a, b in row] for row in fill_windows([ids[i] for i in part], window)]
+        windows += [[(part[i], a, b) for i, a, b in row] for row in fill_windows([ids[i] for i in part], window, corpus.value)]
     first, out = int(rows["shard"].iloc[0]) << 32, []
     for number, row in enumerate(windows):
         offset = 0
         for i, a, b in row:
-            out.append((rows["id"].iat[i], rows["start"].iat[i] + a, b - a, ids[i][a:b].tobytes(), rows["doc_tokens"].iat[i], first + number, offset))
+            out.append((rows["id"].iat[i], rows["start"].iat[i] + a, b - a, ids[i][a:b].astype(np.uint32).tobytes(), rows["doc_tokens"].iat[i], first + number, offset))
             offset += b - a
     return pd.DataFrame(out, columns=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
@@ -188,16 +256,41 @@ def pack(
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        text = file.read()
+    context = docs.sparkSession.sparkContext
+    terms = max(end, *Tokenizer.from_str(text).get_vocab().values()) + 1
+    width = "<u2" if terms <= 1 << 16 else "<u4"
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     shards = 1 + int(size // SHARD_BYTES)
-    pieces = texts.mapInPandas(
-        partial(_pieces, definition=definition, window=window, end=end), f"id {kind}, start long, doc_tokens long, ids binary"
+    fields = f"id {kind}, start long, doc_tokens long, length int, ids binary"
+    pieces = stored(
+        texts.mapInPandas(partial(_pieces, definition=context.broadcast(text), window=window, end=end, width=width), fields), "pieces"
+    )
+    # A document's last piece looks for neighbours; those before it are full windows.
+    last = pieces.where(F.col("length") < window)
+    documents, mean = last.agg(F.count(F.lit(1)), F.avg("length")).first()
+    found = np.zeros(terms, np.int64)
+    counts = last.select("ids").mapInPandas(partial(_term_counts, width=width, terms=terms), "term long, found long")
+    for term, count in counts.groupBy("term").agg(F.sum("found")).collect():
+        found[term] = count
+    corpus = context.broadcast(Corpus(found, documents, mean or 1.0))
+
+    # A term that fewer documents hold than a shard has room for would leave its neighbours to chance.
+    routing = {"corpus": corpus, "width": width, "least": max(2, documents // shards)}
+    mark = F.xxhash64("id", "start", "ids").alias("mark")
+    starts = []
+    if shards > 1:
+        drawn = last.select("length", "ids", mark).where(F.pmod("mark", F.lit(max(1, documents // (shards * DRAWN)))) == 0)
+        keys = drawn.mapInPandas(partial(_drawn_keys, **routing), "route binary, length int").collect()
+        keys = sorted((bytes(k), n) for k, n in keys)
+        ends = np.cumsum([n for _, n in keys])
+        starts = [keys[i][0] for i in np.searchsorted(ends, ends[-1] * np.arange(1, shards) / shards)] if keys else []
+    dealt = pieces.select("*", mark).mapInPandas(
+        partial(_sharded, starts=context.broadcast(starts), window=window, **routing), f"{fields}, shard int"
     )
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("id", "start", "ids"), F.lit(shards)).cast("int"))
-    return dealt.groupBy("shard").applyInPandas(
-        lambda rows: _pack_shard(rows, window),
+    return dealt.drop("length").groupBy("shard").applyInPandas(
+        lambda rows: _pack_shard(rows, window, width, corpus),
         f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
     ).withColumnRenamed("id", id_col)

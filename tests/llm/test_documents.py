@@ -191,6 +191,21 @@ def test_packing_holds_every_token_once(docs):
     assert max(lengths) <= 512 and sum(n < 512 for n in lengths) <= 1
 
 
+def test_related_documents_meet_across_shards(spark, monkeypatch):
+    """Made-up texts on 40 topics, far more than one shard holds."""
+    monkeypatch.setattr(packing, "SHARD_BYTES", 10_000)
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aeioubcdfglmnrst", k=6)) for _ in range(600)]
+    texts = [" ".join(rng.choices(words[:200], k=20) + rng.choices(words[200 + i % 40 * 10 :][:10], k=20)) for i in range(1600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    windows = defaultdict(list)
+    for r in packing.pack(docs, window=512).collect():
+        windows[r.sequence_id].append(r.doc_id % 40)
+    assert len({s >> 32 for s in windows}) > 20
+    alike = sum(max(Counter(topics).values()) for topics in windows.values())
+    assert alike / sum(map(len, windows.values())) > 0.6
+
+
 def test_neighbours_share_words():
     first = [np.array(x, np.uint32) for x in ([1, 2, 3, 4], [50, 51, 52], [1, 2, 3], [60, 61], [70, 71], [80, 81])]
     windows = packing.fill_windows(first, 7)
