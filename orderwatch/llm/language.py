@@ -142,7 +142,8 @@ def train(
     """
     labelled = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("language")).dropna()
     counts = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "language").limit(1000)
-    draw = F.pmod(F.xxhash64("_id"), F.lit(1 << 40)) * F.col("_n")
+    # A share of the count as a double, as their product leaves the range of a long for frequent languages.
+    draw = F.pmod(F.xxhash64("_id"), F.lit(1 << 40)) / F.lit(float(1 << 40)) * F.col("_n")
     chosen = labelled.join(F.broadcast(counts), "language").select("_id", draw.alias("_draw")).orderBy("_draw", "_id").limit(most)
     sample = labelled.join(F.broadcast(chosen.select("_id").distinct()), "_id", "left_semi").limit(2 * most)
     rows = sample.select("text", "language").mapInPandas(

@@ -235,6 +235,16 @@ def test_languages_of_held_out_documents(spark, sf01):
     assert sum(r.found.accepted for r in rows) / len(rows) > 0.98
 
 
+def test_rare_languages_are_learnt_beside_a_very_frequent_one(spark):
+    """Made-up table with more documents of one language than 2^23."""
+    rare = F.col("id") % 30_000 == 0
+    docs = spark.range(9_000_000).select(
+        F.col("id").alias("doc_id"), F.when(rare, "le chat noir").otherwise("the old house").alias("text"), F.when(rare, "fr").otherwise("en").alias("lang")
+    )
+    model = language.train(docs, most=400)
+    assert [language.predict(t, model)[0] for t in ("le chat noir", "the old house")] == ["fr", "en"]
+
+
 def test_language_of_odd_texts(spark, sf01):
     model = language.train(spark.read.parquet(f"{sf01}/documents.parquet"))
     for text in (None, "", "  ", "123 !! €"):
