@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer, SQLTransformer, UnivariateFeatureSelector
+from pyspark.ml.feature import CountVectorizerModel, NGram, RegexTokenizer, SQLTransformer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwatch.config import CUTOFF_DATE
@@ -100,55 +100,87 @@ def institution_penalty_totals(details: DataFrame, cutoff: str = CUTOFF_DATE) ->
 
 # -- learned product types -------------------------------------------------
 
-def _featurizer(vocab_size: int, min_df: int):
-    """Words and word pairs of the description, present or absent."""
-    return Pipeline(
-        stages=[
+def _terms():
+    """Words and word pairs of the description."""
+    return PipelineModel(
+        [
             RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"\W+", toLowercase=True),
             NGram(n=2, inputCol="_tokens", outputCol="_pairs"),
             SQLTransformer(statement="SELECT *, concat(_tokens, _pairs) AS _terms FROM __THIS__"),
-            CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=vocab_size, minDF=min_df, binary=True),
         ]
     )
 
 
-def train_product_models(labelled: DataFrame, top_terms: int = 10, vocab_size: int = 1 << 18, min_df: int = 2):
+def telling_terms(pages: DataFrame, top_terms: int) -> dict[str, list[str]]:
+    """The ``top_terms`` terms most associated with each product (chi-squared test).
+
+    ``pages`` has ``labels, _terms``.  Every term of every page is counted, with and
+    without each product.
+    """
+    pages = pages.withColumn("labels", F.array_compact("labels"))
+    n = pages.count()
+    sizes = pages.select(F.explode("labels").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("pos")).orderBy("product").collect()
+    if not sizes:
+        return {}
+    # The null label counts all pages of a term.
+    labels = F.explode(F.concat("labels", F.array(F.lit(None).cast("string"))))
+    pairs = pages.select(F.array_distinct("_terms").alias("_terms"), labels.alias("product")).select("product", F.explode("_terms").alias("term"))
+    counts = (
+        pairs.groupBy("term", "product").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("term").agg(
+            F.max(F.when(F.col("product").isNull(), F.col("n"))).cast("double").alias("df"),
+            F.map_from_entries(F.collect_list(F.when(F.col("product").isNotNull(), F.struct("product", "n")))).alias("with"),
+        )
+    )
+    products = F.explode(F.array(*[F.struct(F.lit(r["product"]).alias("product"), F.lit(float(r["pos"])).alias("pos")) for r in sizes]))
+    both = F.coalesce(F.try_element_at("with", F.col("p.product")), F.lit(0))
+    spread = F.col("p.pos") * (n - F.col("p.pos")) * F.col("df") * (n - F.col("df"))
+    score = F.when(spread > 0, F.pow(both * float(n) - F.col("p.pos") * F.col("df"), 2) / spread).otherwise(0.0)
+    ranked = counts.select("term", "df", "with", products.alias("p")).select("term", "df", "p.product", score.alias("score"))
+    order = Window.partitionBy("product").orderBy(F.desc("score"), F.desc("df"), "term")
+    best = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms)
+    found = {r["product"]: [] for r in sizes}
+    for row in best.orderBy("product", "rank").collect():
+        found[row["product"]].append(row["term"])
+    return found
+
+
+def train_product_models(labelled: DataFrame, top_terms: int = 10):
     """One model per product type seen in ``labelled`` (``url, description, labels``).
 
-    Each product keeps the ``top_terms`` terms most associated with it (chi-squared
-    test) and fits a class-weighted Bernoulli naive Bayes on them, so the few
-    telling words outweigh the rest of the prose.  The vocabulary is capped at
-    ``vocab_size`` terms.  Returns ``(featurizer, {product: (selector, model)})``.
+    Each product keeps its :func:`telling_terms` and fits a class-weighted Bernoulli
+    naive Bayes on them, so the few telling words outweigh the rest of the prose.
+    Returns ``(featurizer, {product: (selector, model)})``.
     """
-    data = labelled.withColumn("_text", F.coalesce("description", F.lit("")))
-    featurizer = _featurizer(vocab_size, min_df).fit(data)
-    feats = materialize(featurizer.transform(data).select("url", "labels", "features"))
+    pages = materialize(_terms().transform(labelled.withColumn("_text", F.coalesce("description", F.lit("")))).select("labels", "_terms"))
+    chosen = telling_terms(pages, top_terms)
+    vocabulary = sorted({term for terms in chosen.values() for term in terms})
+    if not vocabulary:
+        return _terms(), {}
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_terms", outputCol="features")
+    vectorizer.setBinary(True).setMinTF(1.0)
+    feats = materialize(vectorizer.transform(pages).select("labels", "features"))
     n = feats.count()
-    counts = feats.select(F.explode("labels").alias("p")).groupBy("p").count().orderBy("p").collect()
     models = {}
-    for row in counts:
-        product, pos = row["p"], row["count"]
-        train = feats.withColumn("label", F.array_contains("labels", product).cast("double")).withColumn(
+    for product, terms in chosen.items():
+        has = F.array_contains("labels", product)
+        pos = feats.where(has).count()
+        train = feats.withColumn("label", has.cast("double")).withColumn(
             "weight",
             F.when(F.col("label") == 1, F.lit(n / (2.0 * pos))).otherwise(F.lit(n / (2.0 * max(n - pos, 1)))),
         )
-        selector = (
-            UnivariateFeatureSelector(featuresCol="features", outputCol="_selected", labelCol="label",
-                                      selectionMode="numTopFeatures")
-            .setFeatureType("categorical")
-            .setLabelType("categorical")
-            .setSelectionThreshold(top_terms)
-            .fit(train)
-        )
+        selector = VectorSlicer(inputCol="features", outputCol="_selected", indices=sorted(map(vocabulary.index, terms)))
         model = NaiveBayes(featuresCol="_selected", weightCol="weight", modelType="bernoulli").fit(
             selector.transform(train)
         )
         models[product] = (selector, model)
-    return featurizer, models
+    return PipelineModel([*_terms().stages, vectorizer]), models
 
 
 def score_products(featurizer, models, rows: DataFrame) -> DataFrame:
     """``url, product, probability, predicted`` for every row and product."""
+    if not models:
+        return rows.sparkSession.createDataFrame([], "url string, product string, probability double, predicted boolean")
     feats = materialize(
         featurizer.transform(rows.withColumn("_text", F.coalesce("description", F.lit("")))).select("url", "features")
     )
@@ -159,8 +191,6 @@ def score_products(featurizer, models, rows: DataFrame) -> DataFrame:
             vector_to_array(F.col("probability"))[1].alias("probability"),
         )
         scored = part if scored is None else scored.unionByName(part)
-    if scored is None:
-        return rows.sparkSession.createDataFrame([], "url string, product string, probability double, predicted boolean")
     return scored.withColumn("predicted", F.col("probability") >= 0.5)
 
 

@@ -34,6 +34,17 @@ def test_classifier_quality_on_held_out_pages(spark, sf01):
     assert f1 >= 0.5, f1
 
 
+def test_terms_of_a_rare_product_are_found_among_many_frequent_ones(spark):
+    """Made-up pages: 300,000 different words fill more pages than the rare product has."""
+    filler = F.transform(F.sequence(F.lit(0), F.lit(299)), lambda i: F.concat(F.lit("w"), (F.col("id") % 1000 * 300 + i).cast("string")))
+    rare = F.col("id") >= 3998
+    pages = spark.range(4000).select(
+        F.when(rare, F.array(F.lit("payday"), F.lit("payday loan"))).otherwise(filler).alias("_terms"),
+        F.when(rare, F.array(F.lit("rare"))).otherwise(F.array(F.lit("common"))).alias("labels"),
+    )
+    assert P.telling_terms(pages, 2)["rare"] == ["payday", "payday loan"]
+
+
 def test_classifier_output_shape(spark, sf01):
     out = jobs.product_type_classifier(spark, sf01)
     rows = out.collect()
