@@ -24,6 +24,15 @@ IMPLIED = {
     "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr", "td", "th"}, {"table"}),
     "tbody": ({"tbody", "thead", "tfoot", "tr", "td", "th"}, {"table"}),
 }
+#: All that a head can hold; any other tag, or text, ends it.
+IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
+#: Where the parts of a table belong; what is still open within it ends where they start.
+PARENTS = {
+    "td": {"tr"}, "th": {"tr"}, "tr": {"tbody", "thead", "tfoot"},
+    "tbody": set(), "thead": set(), "tfoot": set(), "caption": set(), "colgroup": set(),
+}
+#: Table parts inside these don't belong to the table around them.
+SEALED = set("iframe noscript svg template textarea title".split())
 #: Deeper elements become children of the one at this depth.
 DEEPEST = 150
 #: Cells longer than this don't widen their column.
@@ -56,13 +65,30 @@ class TreeBuilder(HTMLParser):
             if self.open[depth].tag in tags:
                 del self.open[depth:]
 
+    def _end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
+    def _enter_table(self, tag: str) -> None:
+        """Go back to where the table part ``tag`` belongs, with a new row for a cell outside of rows."""
+        table = next((d for d in range(len(self.open) - 1, 0, -1) if self.open[d].tag == "table" or self.open[d].tag in SEALED), 0)
+        if self.open[table].tag != "table":
+            return
+        depth = next((d for d in range(len(self.open) - 1, table, -1) if self.open[d].tag in PARENTS[tag]), table)
+        if depth == table and tag in ("td", "th"):
+            self.handle_starttag("tr", [])
+        else:
+            del self.open[depth + 1 :]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             self._close({"p"}, {"td", "th", "li", "table", "button"})
-        if tag in ("body", "article", "div", "p", "h1") and self.open[-1].tag == "head":
-            self.open.pop()
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in IMPLIED:
             self._close(*IMPLIED[tag])
+        if tag in PARENTS:
+            self._enter_table(tag)
         node = Node(tag, dict(reversed(attrs)))
         self.open[min(len(self.open), DEEPEST) - 1].children.append(node)
         if tag not in VOID:
@@ -80,6 +106,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         self.open[min(len(self.open), DEEPEST) - 1].children.append(data)
 
 
@@ -137,13 +165,28 @@ def _text_of(node: Node) -> str:
     return page.text()
 
 
-def _emit_table(table: Node, page: Page) -> None:
-    for child in table.children:  # captions, and text that is misplaced between rows
+def _emit_outside_cells(node: Node, page: Page) -> None:
+    """Captions, and what is misplaced between rows or cells; browsers show it before the table, even for hidden rows."""
+    for child in node.children:
         if isinstance(child, str):
             page.add(child)
-        elif child.tag not in ("tr", "tbody", "thead", "tfoot", "colgroup") and _visible(child):
-            _emit(child, page, False)
+        elif child.tag in ("tr", "tbody", "thead", "tfoot"):
+            page.end_block(1)
+            _emit_outside_cells(child, page)
             page.end_block(1)
+        elif not (node.tag == "tr" and child.tag in ("td", "th")) and _visible(child):
+            if child.tag in BLOCKS:
+                page.end_block(1)
+            if child.tag == "table":
+                _emit_table(child, page)
+            else:
+                _emit(child, page, False)
+            page.end_block(1)
+
+
+def _emit_table(table: Node, page: Page) -> None:
+    _emit_outside_cells(table, page)
+    page.end_block(1)
     rows = [[cell.split("\n") for cell in row] for row in _table_rows(table)]
     widths: dict[int, int] = {}
     for row in rows:

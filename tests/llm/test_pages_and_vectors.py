@@ -74,12 +74,27 @@ def test_archives_of_an_empty_table(spark, scratch):
         ("<div hidden>x</div><div style='display: none'>y</div>z<script>var t='</p>'</script>", "z"),
         ("<head><title>t</title></head><body>rate < 5 &amp; &eacute;<![if IE]>!</body>", "rate < 5 & é!"),
         ("</p></td>stray<div>x</span>y</div>", "stray\nxy"),
+        ("<head><meta charset=utf-8><title>t</title>\nplain <b>text</b>", "plain text"),
+        ("<head><title>t</title><ul><li>x</ul>", "- x"),
+        ("<head><title>t</title><table><tr><td>x</table>", "x"),
+        ("<table><tr><form><td>a</td><td>b</td></form></tr></table>", "a  b"),
+        ("<table><form><tr><td>a<td>b</form></table>", "a  b"),
+        ("<table><tbody><td>a</td><td>b</td></tbody></table>", "a  b"),
+        ("<table><td>a<td>b<tr><td>c</table>", "a  b\nc"),
+        ("<table><tbody>one<tr>two<td>a</td><div>three</div></tr></tbody></table>", "one\ntwo\nthree\na"),
+        ("<table><caption>c<colgroup><col><thead><tr><th>h<tbody><tr><td>a<tfoot><tr><td>f</table>", "c\nh\na\nf"),
+        ("<table><tr><noscript><td>x</td></noscript><td>a</table>", "a"),
     ],
 )
 def test_visible_text(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("tag", ["main", "section", "header", "nav", "h2", "a"])
+def test_any_visible_element_ends_an_open_head(tag):
+    assert visible_text(f"<head><title>t</title><style>s</style><{tag}>x</{tag}> y").split() == ["x", "y"]
+
+
 def test_deeply_nested_and_long_pages():
     assert visible_text("<div>" * 5000 + "x" + "</div>" * 5000) == "x"
     assert len(visible_text("<p>word " * 50_000).split()) == 50_000
