@@ -266,3 +266,11 @@ def test_pipeline_keeps_one_document_of_each_group(docs, spark, sf01):
     groups, _ = _groups(_texts(), 5, 80)
     kept = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, sf01).collect()}
     assert kept == set(groups.values())
+
+
+def test_pipeline_keeps_one_row_of_copies_with_equal_or_no_ids(spark, sf01):
+    """Made-up rows, some loaded twice."""
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (2, None), (2, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, sf01).collect()
+    assert Counter(map(tuple, kept)) == {rows[0]: 1, rows[2]: 1, rows[4]: 2}
