@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwatch.llm import language, mixing, neardup, packing, quality, sharding, token_counts, vectors, warc
+from orderwatch.llm import language, mixing, neardup, packing, pieces, quality, sharding, token_counts, vectors, warc
 from orderwatch.llm.html_text import page_text
 from orderwatch.session import work_dir
 
@@ -88,3 +88,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics, likelihood score and verdict for every document."""
     return quality.score_quality(_table(spark, folder, "documents"), trusted_documents(spark, folder))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they give back, as counts and digests."""
+    ids = pieces.encode(_table(spark, folder, "documents"))
+    return ids.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(ids, F.col("ids")), 256).alias("decoded_sha256"),
+    )
