@@ -9,6 +9,10 @@ All of it runs inside the row with built-in array functions: no shuffle and no
 Python worker.  Arrays that lambdas read for every amount are computed in a
 step of their own (:func:`computed_once`) so the optimizer cannot fold them into
 the per-amount lambda and recompute them.
+
+The time for a text grows with its length: of each phrase only the last occurrence
+before an amount and the first after it can be nearest, and both are found by binary
+search; an amount's context is cut from the pieces of the text around it.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from orderwatch.config import (
 )
 from orderwatch.functions.money import money_mentions
 from orderwatch.functions.names import name_variants
-from orderwatch.functions.text import context, literal_pattern, regex_mentions
+from orderwatch.functions.text import bound, context, count_at_most, literal_pattern, regex_mentions, text_chunks
 
 PHRASE_TYPE = "array<struct<phrase:string,rank:int,start:int,end:int>>"
 
@@ -41,6 +45,11 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.select(F.explode(F.array(F.struct(*cols))).alias("_row")).select("_row.*")
 
 
+def _spans(text: Column, phrases) -> list[Column]:
+    """For each phrase its occurrences in any case, in order."""
+    return [regex_mentions(text, literal_pattern(phrase, ignore_case=True)) for phrase in phrases]
+
+
 def phrase_mentions(text: Column, phrases=REMEDY_PHRASES) -> Column:
     """Occurrences of each phrase, searched separately in any case, with rank (1-based)."""
     def tag(phrase, rank):
@@ -49,11 +58,8 @@ def phrase_mentions(text: Column, phrases=REMEDY_PHRASES) -> Column:
             m["start"].alias("start"), m["end"].alias("end"),
         )
 
-    per_phrase = [
-        F.transform(regex_mentions(text, literal_pattern(phrase, ignore_case=True)), tag(phrase, rank))
-        for rank, phrase in enumerate(phrases, start=1)
-    ]
-    return F.concat(*per_phrase).cast(PHRASE_TYPE)
+    tagged = [F.transform(own, tag(p, rank)) for rank, (p, own) in enumerate(zip(phrases, _spans(text, phrases)), start=1)]
+    return F.concat(*tagged).cast(PHRASE_TYPE)
 
 
 def span_distance(m_start: Column, m_end: Column, p_start: Column, p_end: Column) -> Column:
@@ -86,21 +92,25 @@ def with_candidates(
     Each element is ``struct<idx, mention, start, end, phrase, rank, distance,
     context, phrase_ok, name_ok, category>``.
     """
+    spans = F.array(*_spans(F.col(text), phrases))
     base = computed_once(
         df.withColumn("_ms", money_mentions(F.col(text), pattern))
-        .withColumn("_ps", phrase_mentions(F.col(text), phrases))
+        .withColumn("_ps", F.when(F.col(text).isNotNull(), spans))
         .withColumn("_vs", name_variants(F.col(name)))
+        .withColumn("_chunks", text_chunks(F.col(text)))
     )
+    base = computed_once(base.withColumn("_starts", F.transform("_ps", lambda own: own["start"])))
 
     def nearest(m):
-        options = F.transform(
-            F.col("_ps"),
-            lambda p: F.struct(
+        def options(rank, phrase):
+            own, starts = F.get("_ps", F.lit(rank - 1)), F.get("_starts", F.lit(rank - 1))
+            option = lambda p: F.when(p.isNotNull(), F.struct(
                 span_distance(m["start"], m["end"], p["start"], p["end"]).alias("distance"),
-                p["rank"].alias("rank"), p["start"].alias("pstart"), p["phrase"].alias("phrase"),
-            ),
-        )
-        return F.array_min(options)
+                F.lit(rank).alias("rank"), p["start"].alias("pstart"), F.lit(phrase.lower()).alias("phrase"),
+            ))
+            return bound(count_at_most(starts, m["end"]), lambda n: F.array(option(F.get(own, n - 1)), option(F.get(own, n))))
+
+        return F.array_min(F.concat(*[options(rank, phrase) for rank, phrase in enumerate(phrases, start=1)]))
 
     located = computed_once(
         base.withColumn(
@@ -116,7 +126,7 @@ def with_candidates(
     )
 
     def finish(c):
-        ctx = F.lower(context(F.col(text), c["start"], c["end"], width))
+        ctx = F.lower(context(F.col("_chunks"), c["start"], c["end"], width))
         phrase = c["n"]["phrase"]
         return F.struct(
             c["idx"].alias("idx"), c["mention"].alias("mention"), c["start"].alias("start"),
@@ -128,7 +138,7 @@ def with_candidates(
         )
 
     return located.withColumn("candidates", F.transform(F.col("_near"), finish)).drop(
-        "_ms", "_ps", "_vs", "_near"
+        "_ms", "_ps", "_starts", "_vs", "_chunks", "_near"
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderwatch.config import ATTACHMENT_CHECK, PENALTY_KEYWORDS, PRESS_BODY_WIDTH, RESERVE_BOARD
 from orderwatch.functions.money import format_amount, money_mentions, parse_amount
-from orderwatch.functions.text import contains_whole_word, context
+from orderwatch.functions.text import contains_whole_word, context, text_chunks
 from orderwatch.operators.attribution import computed_once
 from orderwatch.operators.extract import Field, extract_fields
 
@@ -32,17 +32,17 @@ def join_paragraphs(paragraphs: Column) -> Column:
     return F.array_join(paragraphs, "\n")
 
 
-def first_penalty_amount(text: Column, width: int = 0, keywords=PENALTY_KEYWORDS) -> Column:
+def first_penalty_amount(text: Column, chunks: Column | None = None, width: int = PRESS_BODY_WIDTH, keywords=PENALTY_KEYWORDS) -> Column:
     """Text of the first amount whose context holds a whole penalty word.
 
-    The context is ``width`` characters either side of the amount, clipped to the
-    text, with word edges tested inside the slice; a width of 0 means the whole
-    text.  ``text`` should be a plain column (see ``computed_once``).
+    The context is the whole text.  With ``chunks``, the text's ``text_chunks``, it is
+    ``width`` characters either side of the amount, clipped to the text, with word edges
+    tested inside the slice.  Both should be plain columns (see ``computed_once``).
     """
     mentions = money_mentions(text)
-    if width:
+    if chunks is not None:
         hits = F.filter(
-            mentions, lambda m: contains_whole_word(context(text, m["start"], m["end"], width), keywords)
+            mentions, lambda m: contains_whole_word(context(chunks, m["start"], m["end"], width), keywords)
         )
         return F.get(hits, 0)["mention"]
     return F.when(contains_whole_word(text, keywords), F.get(mentions, 0)["mention"])
@@ -56,10 +56,10 @@ def is_penalty_action(action: Column) -> Column:
 def with_penalty_amounts(df: DataFrame, title: str = "press_title", body: str = "description") -> DataFrame:
     """Add ``title_amount`` (context: the whole title) and ``body_amount`` (context:
     100 characters either side)."""
-    base = computed_once(df)
+    base = computed_once(df.withColumn("_chunks", text_chunks(F.col(body))))
     return base.withColumn("title_amount", first_penalty_amount(F.col(title))).withColumn(
-        "body_amount", first_penalty_amount(F.col(body), PRESS_BODY_WIDTH)
-    )
+        "body_amount", first_penalty_amount(F.col(body), F.col("_chunks"))
+    ).drop("_chunks")
 
 
 def penalty_with_fallback(action: Column, title_amount: Column, body_amount: Column) -> Column:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwatch.config import ATTACHMENT_CHECK, PRESS_BODY_WIDTH
+from orderwatch.config import ATTACHMENT_CHECK
 from orderwatch.functions.money import format_amount, parse_amount
-from orderwatch.functions.text import WS, strip_ws
+from orderwatch.functions.text import WS, strip_ws, text_chunks
 from orderwatch.operators.attribution import attribute_amounts, computed_once
 from orderwatch.operators.press import first_penalty_amount
 from orderwatch.plans.products import match_terms
@@ -103,8 +103,9 @@ def attachment_penalties(report: DataFrame, readings: DataFrame) -> DataFrame:
     """
     rows = materialize(report.where(F.col("civil_money_penalty") == ATTACHMENT_CHECK).select("row_no", "url"))
     attached = attached_documents(readings).join(rows.select("url").distinct(), "url", "left_semi")
-    amounts = computed_once(_texts_of(attached, readings)).select(
-        "document_url", first_penalty_amount(F.col("text"), PRESS_BODY_WIDTH).alias("_amount")
+    texts = computed_once(_texts_of(attached, readings).withColumn("_chunks", text_chunks(F.col("text"))))
+    amounts = texts.select(
+        "document_url", first_penalty_amount(F.col("text"), F.col("_chunks")).alias("_amount")
     ).where(F.col("_amount").isNotNull())
     # One row per press release, so releases that many orders link to are settled once.
     settled = attached.join(amounts, "document_url", "left").groupBy("url").agg(

@@ -1,12 +1,14 @@
 """Penalty and redress attributed from prose, against the worked cases and a
 plain Python statement of the same rules."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
 from orderwatch import jobs
 from orderwatch.config import NAME_SUFFIXES, REMEDY_PHRASES
+from orderwatch.functions.money import money_mentions
 from orderwatch.operators.attribution import attribute_amounts, with_candidates
 from orderwatch.config import MONEY_PATTERN
 
@@ -107,3 +109,34 @@ def test_attribution_stays_inside_the_row(spark):
     df = spark.createDataFrame([(1, "Acme paid a $1 penalty.", NAME)], "id int, description string, institution string")
     plan = with_candidates(df)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_long_texts_match_plain_python(spark):
+    """A made-up text of about a megabyte with 5,000 amounts, and characters outside the basic plane."""
+    rng = random.Random(4)
+    words = ["paid", "Acme", "penalty", "refund", "the", "\U0001f600", "é", "loan", "REDRESS", "civil money penalty"]
+    parts = []
+    for i in range(5000):
+        parts += rng.choices(words, weights=[9, 1, 1, 1, 30, 9, 9, 9, 1, 1], k=45) + [f"${i % 900 + 1},000"]
+    long = " ".join(parts)
+    far = "penalty " + "x " * 5000 + "$1 " + "y " * 5000 + "$2 refund"
+    texts = [long, far, "", None, "no amounts, one penalty", "$7 and no phrase"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, description string").withColumn("institution", F.lit(NAME))
+    for row in with_candidates(df).collect():
+        text = texts[row["id"]]
+        if text is None:
+            assert row["candidates"] is None
+            continue
+        spans = sorted((m.start(), m.end(), r, p) for r, p in enumerate(REMEDY_PHRASES, 1) for m in re.finditer(p, text, re.IGNORECASE))
+        amounts = list(re.finditer(MONEY_PATTERN, text))
+        assert [(c["idx"], c["mention"], c["start"]) for c in row["candidates"]] == [(i, m[0], m.start()) for i, m in enumerate(amounts, 1)]
+        for c, m in list(zip(row["candidates"], amounts))[:: max(1, len(amounts) // 300)]:
+            near = min(((s - m.end()) if s > m.end() else (m.start() - e), r, s, p) for s, e, r, p in spans) if spans else (None,) * 4
+            assert (c["distance"], c["rank"], c["phrase"]) == (near[0], near[1], near[3])
+            assert c["context"] == text[max(0, m.start() - 300) : m.end() + 300].lower()
+
+
+def test_a_hundred_thousand_amounts_in_one_text(spark):
+    df = spark.createDataFrame([("$1 é " * 100_000,)], "text string")
+    last = df.select(F.element_at(money_mentions(F.col("text")), -1).alias("m")).first()["m"]
+    assert (last["mention"], last["start"], last["end"]) == ("$1", 499_995, 499_997)
