@@ -27,9 +27,9 @@ MARKER = "▁"
 #: A space and the marker's own character are the same to a model.
 MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
 #: A task's table is emptied when it holds this many words or this many ids.
-MOST_WORDS, MOST_IDS = 1_000_000, 16_000_000
+MOST_WORDS, MOST_IDS = 100_000, 1_000_000
 #: Texts are encoded together up to about this many characters.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 
 class WordTable:
