@@ -20,6 +20,8 @@ from orderwatch.session import materialize
 GRAM = 3
 # Characters of a text that are looked at together, at least.
 CHUNK = 1000
+# A dictionary with no more than this many bytes is sent to every task.
+SMALL_DICTIONARY = 8 << 20
 
 
 def clean_terms(terms: DataFrame) -> DataFrame:
@@ -34,28 +36,35 @@ def clean_terms(terms: DataFrame) -> DataFrame:
 def match_terms(texts: DataFrame, terms: DataFrame, text: str = "description", key="url") -> DataFrame:
     """``key, product`` for every dictionary term found (any case) in a text.
 
-    ``key`` is a column name or a list of them.  Every text position becomes a row
-    holding the next ``longest term`` characters; it joins the terms that start with
-    the same characters (``GRAM`` of them, or the whole of a shorter term) and keeps
-    those the window starts with.  Texts are cut into chunks first, each with the start
-    of the next, so the time for a text grows with its length and not with its square.
+    ``key`` is a column name or a list of them; ``texts`` is read twice and should be a
+    stored table.  Texts are cut into chunks, each with the start of the next.  The distinct
+    groups of ``GRAM`` characters in a chunk meet the terms that start with them (or the whole
+    of a shorter term), and only those few terms are looked for in the chunk.  So no text or
+    window is dealt out by its characters, and the time for a text grows with its length.
     """
     keys = [key] if isinstance(key, str) else list(key)
     dictionary = materialize(clean_terms(terms).withColumn("_g", F.substring("term", 1, GRAM)))
-    bounds = dictionary.agg(F.max(F.length("term")).alias("longest"), F.sort_array(F.collect_set(F.length("_g"))).alias("grams")).first()
-    longest = bounds["longest"] or 1
+    found = dictionary.agg(
+        F.max(F.length("term")).alias("longest"), F.sort_array(F.collect_set(F.length("_g"))).alias("grams"),
+        F.sum(F.octet_length("term") + F.octet_length("product")).alias("bytes"),
+    ).first()
+    longest = found["longest"] or 1
     cut = F.regexp_extract_all(F.lower(F.col(text)), F.lit(f"(?s).{{1,{max(CHUNK, longest)}}}"), F.lit(0))
-    chunks = computed_once(texts.select(*keys, cut.alias("_c")))
     following = lambda i: F.coalesce(F.substring(F.get("_c", i + 1), 1, longest - 1), F.lit(""))
-    pieces = F.transform("_c", lambda c, i: F.struct(F.length(c).alias("n"), F.concat(c, following(i)).alias("t")))
-    windows = (
-        chunks.select(*keys, F.explode(pieces).alias("_p"))
-        .select(*keys, "_p", F.explode(F.sequence(F.lit(1), F.col("_p.n"))).alias("_i"))
-        .select(*keys, F.substring("_p.t", F.col("_i"), longest).alias("_w"))
-        .distinct()
-        .withColumn("_g", F.explode(F.array(*[F.substring("_w", 1, n) for n in bounds["grams"] or [1]])))
+    chunks = (
+        computed_once(texts.select(*keys, cut.alias("_c")))
+        .select(*keys, F.explode(F.transform("_c", lambda c, i: F.concat(c, following(i)))).alias("_t"))
+        .withColumn("_id", F.struct(F.xxhash64("_t", *keys).alias("h"), F.xxhash64(F.lit(1), "_t", *keys).alias("i")))
+    )
+    # The look-ahead matches at every position, so neighbouring groups overlap.
+    grams = F.concat(*[F.regexp_extract_all("_t", F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) for n in found["grams"] or [1]])
+    starts = chunks.select("_id", F.explode(F.array_distinct(grams)).alias("_g"))
+    by_start = dictionary if (found["bytes"] or 0) > SMALL_DICTIONARY else F.broadcast(dictionary)
+    candidates = starts.join(by_start, "_g").groupBy("_id").agg(F.collect_set(F.struct("term", "product")).alias("_terms"))
+    return (
+        chunks.join(candidates, "_id")
+        .select(*keys, F.explode(F.filter("_terms", lambda t: F.contains("_t", t["term"]))["product"]).alias("product"))
     )
-    return windows.join(dictionary, "_g").where(F.col("_w").startswith(F.col("term"))).select(*keys, "product")
 
 
 def summarize_product_types(details: DataFrame, terms: DataFrame) -> DataFrame:

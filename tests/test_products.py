@@ -1,5 +1,7 @@
 """Product types: dictionary matching, tag counts and the learned classifier."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from orderwatch import jobs
@@ -88,3 +90,24 @@ def test_terms_are_found_wherever_chunks_of_a_text_meet(spark):
     terms = spark.createDataFrame([("student loan", "Loans"), ("n", "One letter")], "term string, product string")
     got = {tuple(r) for r in P.match_terms(texts, terms).distinct().collect()}
     assert got == {(f"{n}", p) for n in lead for p in ("Loans", "One letter")}
+
+
+def test_terms_across_chunks_and_in_large_dictionaries(spark, monkeypatch):
+    """Made-up texts and terms, looked up through a broadcast dictionary and without one."""
+    monkeypatch.setattr(P, "CHUNK", 40)
+    rng = random.Random(6)
+    texts = [(i % 9 or None, "".join(rng.choices("abé \U0001f600", k=rng.choice([0, 3, 39, 40, 41, 500])))) for i in range(60)] + [(5, None)]
+    terms = [("".join(rng.choices("abé \U0001f600", k=rng.randint(1, 9))), f"p{i % 30}") for i in range(120)]
+    rows, dictionary = spark.createDataFrame(texts, "id int, text string"), spark.createDataFrame(terms, "term string, product string")
+    want = {(i, p) for i, text in texts for t, p in terms if t.strip() and t.strip() in (text or "")}
+    for limit in (P.SMALL_DICTIONARY, 0):
+        monkeypatch.setattr(P, "SMALL_DICTIONARY", limit)
+        assert {tuple(r) for r in P.match_terms(rows, dictionary, "text", "id").collect()} == want
+
+
+def test_texts_meet_the_dictionary_before_anything_is_shuffled(spark):
+    texts = spark.createDataFrame([("u", "an auto loan")], "url string, description string")
+    terms = spark.createDataFrame([("loan", "Loans")], "term string, product string")
+    plan = P.match_terms(texts, terms)._jdf.queryExecution().executedPlan().toString()
+    grouped = plan[plan.index("hashpartitioning(_id", plan.index("collect_set(")):]
+    assert "BroadcastHashJoin [_g" in grouped and "hashpartitioning" not in grouped[1:].split("BroadcastHashJoin [_g")[0]
