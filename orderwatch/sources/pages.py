@@ -5,9 +5,11 @@ A fetch is successful when its status is 200 and it has HTML.  The latest
 snapshot of a URL is its successful fetch with the greatest ``fetched_at``, ties
 to the greatest ``page_key``.
 
-The reduction to snapshots is one aggregation on ``url``: its partial step runs
-before the shuffle, so a URL fetched millions of times (the first listing page)
-leaves each map task as a single row instead of landing on one reducer.
+The reduction to snapshots finds the winning fetch of each URL on narrow columns and
+fetches its HTML afterwards.  A Bloom filter of the winning page keys, a small table of
+bits, drops the HTML of old snapshots where it is read, so it is neither shuffled nor
+sorted.  The aggregation's partial step runs before its shuffle, so a URL fetched millions
+of times (the first listing page) leaves each map task as a single row.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from orderwatch.config import CONSUMER_BUREAU, RESERVE_BOARD
 
 FETCH_COLUMNS = ("page_key", "url", "fetched_at", "http_status", "html")
+#: Rows of a Bloom filter table, at most; each has 64 bits, of which a key sets three in one row.
+FILTER_ROWS = 1 << 21
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -25,22 +29,32 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_page_files(spark: SparkSession, pages_dir: str, manifest: DataFrame) -> DataFrame:
-    """Fetches whose HTML is stored as one file per fetch.
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("page_key"), F.lit(buckets)).cast("int").alias("bucket")
 
-    ``pages_dir`` holds folders ``page_key=<key>`` with the page as its only file,
-    as a crawler writes them; ``manifest`` gives each fetch's
-    ``page_key, url, fetched_at, http_status``.  A fetch without a file has null
-    HTML.  Files are read whole, so a page is never split across rows.
+
+def write_page_store(fetches: DataFrame, store: str, buckets: int = 64) -> None:
+    """Add the HTML of ``fetches`` to a store of packed pages.
+
+    A page goes to a bucket by its key.  Each call adds one file to every bucket it has pages
+    for, with many pages in the order of their keys, so readers open a few files whatever the
+    number of pages.  Take about one bucket for every gigabyte of HTML that a call adds.
     """
-    files = (
-        spark.read.option("wholetext", "true")
-        .option("basePath", pages_dir)
-        .text(pages_dir)
-        .select(F.col("page_key").cast("bigint").alias("page_key"), F.col("value").alias("html"))
-    )
-    meta = manifest.select("page_key", "url", "fetched_at", "http_status")
-    return meta.join(files, "page_key", "left").select(*FETCH_COLUMNS)
+    pages = fetches.where(F.col("html").isNotNull()).select("page_key", "html", _bucket(buckets))
+    dealt = pages.repartition("bucket").sortWithinPartitions("bucket", "page_key")
+    dealt.write.mode("append").partitionBy("bucket").parquet(store)
+
+
+def read_page_store(spark: SparkSession, store: str, manifest: DataFrame, buckets: int = 64) -> DataFrame:
+    """The fetches of ``manifest`` with their HTML from a store of packed pages.
+
+    ``manifest`` gives each fetch's ``page_key, url, fetched_at, http_status``; a fetch
+    without a stored page has null HTML.  ``buckets`` is the number the store was written with.
+    Buckets that hold none of the fetches aren't read.
+    """
+    pages = spark.read.schema("page_key long, html string, bucket int").parquet(store)
+    meta = manifest.select("page_key", "url", "fetched_at", "http_status", _bucket(buckets))
+    return meta.join(pages, ["bucket", "page_key"], "left").select(*FETCH_COLUMNS)
 
 
 def is_successful() -> Column:
@@ -52,29 +66,46 @@ def successful(fetches: DataFrame) -> DataFrame:
     return fetches.where(is_successful())
 
 
+def _filter_row(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_ROWS)).cast("int")
+
+
+def _filter_bits(key: Column) -> Column:
+    """Three bits of 64 that stand for ``key``."""
+    h = F.xxhash64(F.lit(1), key)
+    bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(h, 8 * i), F.lit(64)).cast("int"))
+    return bit(0).bitwiseOR(bit(1)).bitwiseOR(bit(2))
+
+
+def maybe_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``keys``, and few others, without a shuffle of ``rows``.
+
+    The keys are put into a Bloom filter that is sent to every task.  It has at most
+    ``FILTER_ROWS`` rows however many keys there are; above some ten million keys it lets
+    more and more other rows through, so join with ``keys`` afterwards.
+    """
+    held = keys.groupBy(_filter_row(F.col(key)).alias("_row")).agg(F.bit_or(_filter_bits(F.col(key))).alias("_bits"))
+    wanted = _filter_bits(F.col(key))
+    return (
+        rows.withColumn("_row", _filter_row(F.col(key))).join(F.broadcast(held), "_row")
+        .where(F.col("_bits").bitwiseAND(wanted) == wanted).drop("_row", "_bits")
+    )
+
+
 def latest_snapshots(fetches: DataFrame, count_fetches: bool = False) -> DataFrame:
     """One row per URL with a successful fetch: ``url, page_key, fetched_at, html``.
 
     With ``count_fetches`` also ``fetches``: every row of that URL, failed ones
-    included.
+    included.  Page keys are unique.
     """
-    ok = is_successful()
-    best = F.max(F.when(ok, F.struct("fetched_at", "page_key", "html"))).alias("s")
-    aggs = [best] + ([F.count(F.lit(1)).alias("fetches")] if count_fetches else [])
-    source = fetches if count_fetches else fetches.where(ok)
-    out = (
-        source.groupBy("url")
-        .agg(*aggs)
-        .where(F.col("s").isNotNull())
-        .select(
-            "url",
-            F.col("s.page_key").alias("page_key"),
-            F.col("s.fetched_at").alias("fetched_at"),
-            F.col("s.html").alias("html"),
-            *(["fetches"] if count_fetches else []),
-        )
-    )
-    return out
+    ok = fetches.where(is_successful())
+    winners = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "page_key")).alias("s")).select("url", "s.page_key", "s.fetched_at")
+    pages = maybe_in(ok.select("url", "page_key", "html"), winners, "page_key")
+    if count_fetches:
+        winners = winners.join(fetches.groupBy("url").agg(F.count(F.lit(1)).alias("fetches")), "url")
+    # The narrow side is hashed, so that HTML isn't sorted.
+    found = pages.join(winners.hint("shuffle_hash"), ["url", "page_key"])
+    return found.select("url", "page_key", "fetched_at", "html", *(["fetches"] if count_fetches else []))
 
 
 def failed_fetches(fetches: DataFrame) -> DataFrame:
@@ -110,7 +141,7 @@ def is_press_url(url: Column = None, site=RESERVE_BOARD) -> Column:
 def page_kind(url: Column = None) -> Column:
     return (
         F.when(is_listing_url(url), F.lit("listing"))
-        .when(is_detail_url(url), F.lit("detail"))
+        .when((F.col("url") if url is None else url).startswith(CONSUMER_BUREAU.listing_url), F.lit("detail"))
         .when(is_press_url(url), F.lit("press"))
     )
 

@@ -16,6 +16,11 @@ def test_order_details_parses_each_page_once(spark, sf01):
 def test_snapshot_reduction_combines_before_the_shuffle(spark, sf01):
     plan = plan_text(jobs.detail_description(spark, sf01))
     assert "partial_max" in plan
+    # Only narrow columns are aggregated and sorted, and the filter stands before the HTML's shuffle.
+    for line in plan.split("\n"):
+        assert "html" not in line or not ("Aggregate" in line or "Sort " in line), line
+    html = next(line for line in plan[plan.index("Exchange"):].split("\n") if "html" in line)
+    assert "Project" in html and "BroadcastHashJoin [_row" in plan
 
 
 def test_register_scan_reads_only_needed_columns(spark, sf01):
