@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a Spark session and a folder of Parquet tables
 (``web_pages``, ``fed_register``, ``fdic_export``, ``occ_export``,
-``occ_documents``, ``order_texts``, ``product_terms``) and returns its result as a DataFrame.
+``occ_documents``, ``order_texts``, ``product_terms``, ``people_list``) and returns its result as a DataFrame.
 
 Jobs that write (dated reports, quarantines, streaming tables) put their
 output under the session's checkpoint folder unless given a path.
@@ -31,6 +31,7 @@ from orderwatch.plans import monitoring as M
 from orderwatch.plans import products as P
 from orderwatch.plans import reserve_board as RB
 from orderwatch.plans import review as V
+from orderwatch.plans import runs
 from orderwatch.plans import union as U
 from orderwatch.session import materialize, work_dir
 from orderwatch.sources import exports as X
@@ -263,6 +264,14 @@ def reserve_board_report(spark, base):
     return reserve_board_report_from(spark, _register(spark, base), _fetches(spark, base))
 
 
+def collection_run_log(spark, base, run_dates=None, history=None):
+    """Repeat both report jobs every second month, keep every run, and log what each changed."""
+    run_dates = run_dates or runs.two_monthly(2024)
+    history = history or work_dir(spark, "report_history")
+    runs.save_runs(_fetches(spark, base), _register(spark, base), history, run_dates)
+    return runs.run_log(spark, history, run_dates)
+
+
 # -- register ----------------------------------------------------------------------
 
 def scan_register(spark, base):
@@ -407,6 +416,11 @@ def actions_union(spark, base):
     return _actions(spark, base)
 
 
+def institution_orders(spark, base):
+    """All regulators' in-scope orders but those to people on the reviewer's list."""
+    return U.exclude_people(_actions(spark, base), read_table(spark, base, "people_list"))
+
+
 def regulator_summary(spark, base):
     return U.regulator_summary(_actions(spark, base))
 

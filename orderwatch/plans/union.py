@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderwatch.functions.dates import iso_date_part
 from orderwatch.functions.money import AMOUNT_TYPE, parse_amount
 from orderwatch.functions.names import name_forms
-from orderwatch.functions.text import strip_ws
+from orderwatch.functions.text import WS, strip_ws
 from orderwatch.session import materialize
 
 ACTION_COLUMNS = ("regulator", "source_id", "institution", "action_date", "penalty", "redress")
@@ -51,6 +51,22 @@ def actions_union(cfpb_rows: DataFrame, frb_report: DataFrame, fdic_scope: DataF
     )
 
 
+def plain_name(name):
+    """A name to compare with others: no edge white space, one space for each run of it, any case."""
+    return F.lower(F.regexp_replace(strip_ws(name), rf"(?U){WS}+", " "))
+
+
+def exclude_people(orders: DataFrame, people: DataFrame, institution: str = "institution", name: str = "name") -> DataFrame:
+    """The rows of ``orders`` whose institution isn't a listed person.
+
+    Whole names are compared, whatever their case and white space; a listed name that is only
+    part of an institution's name removes nothing.  Null and blank names match nothing, so
+    orders without an institution stay.  Repeated names and orders change nothing.
+    """
+    listed = people.select(plain_name(F.col(name)).alias("_person")).where(F.col("_person") != "").distinct()
+    return orders.join(listed, plain_name(F.col(institution)) == F.col("_person"), "left_anti")
+
+
 def regulator_summary(actions: DataFrame) -> DataFrame:
     """Per regulator: orders, and orders with a penalty or redress above zero.
 
