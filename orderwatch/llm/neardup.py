@@ -10,11 +10,15 @@ their overlap then leave out most pairs of a large group before any shingle sets
 
 Candidates of a band are first compared with its most typical member, which settles
 nearly all of a group with one comparison per document.  After that only documents
-of different components that still pass both bounds are compared.
+of different components that still pass both bounds are compared.  The first bound
+limits the sizes that a partner can have, and only documents of such sizes meet: texts
+that fill the same template in their own way share bands by the thousand, but have no
+size at which the template alone would be enough.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -30,6 +34,8 @@ from orderwatch.llm.components import connected_components
 #: Bands and minima per band: a pair at 0.8 is missed with probability (1 - 0.8**4)**24, about 3 in a million.
 BANDS, ROWS = 24, 4
 BINS = 64
+#: Sizes of shingle sets are compared in classes about this much apart.
+SIZE_STEP = 1.02
 
 
 def shingles(words: list[bytes], width: int) -> np.ndarray:
@@ -101,6 +107,18 @@ def _close(overlap: Column, n: Column, m: Column, percent: int) -> Column:
     return overlap * 100 >= (n + m - overlap) * percent
 
 
+def _size_class(n: Column) -> Column:
+    return F.floor(F.log(n.cast("double")) / math.log(SIZE_STEP)).cast("int")
+
+
+def _partner_classes(n: Column, shared: Column, percent: int) -> Column:
+    """Size classes of all partners with which a set of ``n`` shingles, ``shared`` of them with
+    others, can be close enough; null if there are none."""
+    least = F.ceil(n * percent / 100)
+    most = F.floor((shared * (100 + percent) - n * percent) / percent)
+    return F.when(most >= least, F.sequence(_size_class(least), _size_class(most)))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the distinct pairs ``a, b`` whose full shingle sets are close enough."""
     with_a = spread_join(pairs, sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a", "b")
@@ -194,8 +212,8 @@ def near_duplicates(
 def _open_pairs(members: DataFrame, profiles: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs ``a, b`` that share a band, lie in different components and pass both bounds.
 
-    In each band, members outside its largest component meet all others, so a band
-    that the first comparisons settled costs nothing here.
+    In each band, members outside its largest component meet all others of a fitting size,
+    so a band that the first comparisons settled costs nothing here.
     """
     known = profiles.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = stored(members.join(known, "id"), "placed")
@@ -206,12 +224,13 @@ def _open_pairs(members: DataFrame, profiles: DataFrame, labels: DataFrame, perc
     )
     mixed = stored(spread_join(placed, main, "band", "id"), "mixed")
     left = mixed.where(F.col("component") != F.col("main")).select(
-        "band", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "shared", "bins", "component")]
+        "band", F.explode(_partner_classes(F.col("n"), F.col("shared"), percent)).alias("size"),
+        *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "shared", "bins", "component")],
     )
-    right = mixed.select("band", "main", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "shared", "bins", "component")])
+    right = mixed.select("band", _size_class(F.col("n")).alias("size"), "main", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "shared", "bins", "component")])
     bound = F.aggregate(F.zip_with("bins_a", "bins_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
     return (
-        left.join(right, "band")
+        left.join(right, ["band", "size"])
         .where(
             (F.col("component_a") != F.col("component_b"))
             & ((F.col("component_b") == F.col("main")) | (F.col("id_a") < F.col("id_b")))
