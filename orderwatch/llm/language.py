@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderwatch.llm.common import spread_join
+
 BUCKETS = 1 << 17
 SIZES = (2, 3, 4)
 DIMENSIONS = 16
@@ -137,14 +139,13 @@ def train(
     """A model from at most ``most`` labelled documents, spread evenly over the languages.
 
     Documents without text or language are left out; the ids only choose the sample.
-    At most 1,000 languages, the most frequent, are learnt.  Without labelled documents
-    the model knows no language.
+    Without labelled documents the model knows no language.
     """
     labelled = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("language")).dropna()
-    counts = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "language").limit(1000)
+    counts = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("_n"))
     # A share of the count as a double, as their product leaves the range of a long for frequent languages.
     draw = F.pmod(F.xxhash64("_id"), F.lit(1 << 40)) / F.lit(float(1 << 40)) * F.col("_n")
-    chosen = labelled.join(F.broadcast(counts), "language").select("_id", draw.alias("_draw")).orderBy("_draw", "_id").limit(most)
+    chosen = spread_join(labelled.select("_id", "language"), counts, "language", "_id").select("_id", draw.alias("_draw")).orderBy("_draw", "_id").limit(most)
     sample = labelled.join(F.broadcast(chosen.select("_id").distinct()), "_id", "left_semi").limit(2 * most)
     rows = sample.select("text", "language").mapInPandas(
         partial(_examples, parts=parts), "language string, used binary, shares binary"
