@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -20,22 +21,32 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's byte pairs were split into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the pattern can't take in one go, as it looks ahead from every character.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 @lru_cache(2)
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding and the number of bytes of each of its tokens."""
+def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The encoding, one that takes a whole text for a word, and the number of bytes of each token."""
     pairs = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     lengths = np.zeros(max(pairs.values()) + 1, np.int64)
     for token, rank in pairs.items():
         lengths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=pairs, special_tokens={}), lengths
+    make = lambda pattern: tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=pairs, special_tokens={})
+    return make(PATTERN), make("(?s:.+)"), lengths
 
 
 def token_ends(text: str, ranks: bytes) -> np.ndarray:
     """Byte offset at which each token of the text ends."""
-    encoding, lengths = _encoding(ranks)
-    return np.cumsum(lengths[np.asarray(encoding.encode_ordinary(text), np.int64)])
+    encoding, word, lengths = _encoding(ranks)
+    tokens, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        # The last character before other text goes with that text.
+        end = space.end() - (space.end() < len(text))
+        tokens += encoding.encode_ordinary(text[at : space.start()]) + word.encode_ordinary(text[space.start() : end])
+        at = end
+    tokens += encoding.encode_ordinary(text[at:])
+    return np.cumsum(lengths[np.asarray(tokens, np.int64)])
 
 
 def attribute(ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
