@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript title object audio video canvas svg select datalist iframe textarea".split())
+HIDDEN = set("head script style template noscript title object audio video canvas datalist iframe desc metadata".split())
 BLOCKS = set(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Blocks set apart by an empty line.
 SPACED = set("blockquote dl figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split())
+#: Elements that stand in a line, apart from the text around them.
+APART = set("option select svg text textarea".split())
 #: A start tag closes these open elements, up to the nearest one of the second set.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr", "td", "th"}, {"table"}),
     "tbody": ({"tbody", "thead", "tfoot", "tr", "td", "th"}, {"table"}),
+    "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}),
 }
 #: All that a head can hold; any other tag, or text, ends it.
 IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
@@ -144,18 +149,38 @@ def _visible(node: Node) -> bool:
     return node.tag not in HIDDEN and "hidden" not in node.attrs and not INVISIBLE.search(node.attrs.get("style") or "")
 
 
-def _table_rows(table: Node) -> list[list[str]]:
-    """Texts of the cells of each row; rows may lie in row groups."""
-    rows, groups = [], [table]
-    while groups:
-        node = groups.pop(0)
-        for child in node.children:
-            if isinstance(child, str) or not _visible(child):
-                continue
-            if child.tag in ("tbody", "thead", "tfoot"):
-                groups.append(child)
-            elif child.tag == "tr":
-                rows.append([_text_of(c) for c in child.children if isinstance(c, Node) and c.tag in ("td", "th") and _visible(c)])
+def _rows_in(node: Node) -> Iterator[Node]:
+    """The visible rows of a table in document order; rows may lie in row groups."""
+    for child in node.children:
+        if isinstance(child, Node) and _visible(child):
+            if child.tag == "tr":
+                yield child
+            elif child.tag in ("tbody", "thead", "tfoot"):
+                yield from _rows_in(child)
+
+
+def _span(cell: Node, name: str) -> int:
+    value = (cell.attrs.get(name) or "").strip()
+    return min(max(int(value), 1), 1000) if value.isascii() and value.isdecimal() else 1
+
+
+def _table_rows(table: Node) -> list[list[tuple[int, int, list[str]]]]:
+    """The cells of each row: first column, number of columns, and lines of text."""
+    rows: list = []
+    taken: dict[int, int] = {}  # columns that cells of earlier rows reach into, and for how many rows
+    for tr in _rows_in(table):
+        row, column, reach = [], 0, {c: n - 1 for c, n in taken.items() if n > 1}
+        for cell in tr.children:
+            if isinstance(cell, Node) and cell.tag in ("td", "th") and _visible(cell):
+                while column in taken:
+                    column += 1
+                width, height = _span(cell, "colspan"), _span(cell, "rowspan")
+                row.append((column, width, _text_of(cell).split("\n")))
+                if height > 1:
+                    reach |= dict.fromkeys(range(column, column + width), height - 1)
+                column += width
+        rows.append(row)
+        taken = reach
     return rows
 
 
@@ -187,22 +212,47 @@ def _emit_outside_cells(node: Node, page: Page) -> None:
 def _emit_table(table: Node, page: Page) -> None:
     _emit_outside_cells(table, page)
     page.end_block(1)
-    rows = [[cell.split("\n") for cell in row] for row in _table_rows(table)]
+    rows = _table_rows(table)
     widths: dict[int, int] = {}
     for row in rows:
-        for i, cell in enumerate(row):
-            widths[i] = max([widths.get(i, 0), *(len(line) for line in cell if len(line) <= WIDEST)])
+        for column, span, lines in row:
+            if span == 1:
+                widths[column] = max([widths.get(column, 0), *(len(line) for line in lines if len(line) <= WIDEST)])
+    columns = max((column + span for row in rows for column, span, _ in row), default=0)
+    starts = [0, *accumulate(widths.get(c, 0) + 2 for c in range(columns))]
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            line = "  ".join((cell[k] if k < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row)).rstrip()
+        for k in range(max((len(lines) for _, _, lines in row), default=0)):
+            line = ""
+            for column, _, lines in row:
+                if k < len(lines) and lines[k]:
+                    line = (line and line + "  ").ljust(starts[column]) + lines[k]
             if line:
                 page.add(line, keep=True)
                 page.end_block(1)
 
 
+def _parts_shown(node: Node) -> list:
+    """The children that a browser shows: of a drop-down list the chosen option, of a drawing its texts."""
+    if node.tag == "select":
+        options = list(_within(node, "option"))
+        if "multiple" in node.attrs or _span(node, "size") > 1:
+            return options
+        return [o for o in options if "selected" in o.attrs][-1:] or [o for o in options if "disabled" not in o.attrs][:1]
+    return list(_within(node, "text")) if node.tag == "svg" else node.children
+
+
+def _within(node: Node, tag: str) -> Iterator[Node]:
+    for child in node.children:
+        if isinstance(child, Node) and _visible(child):
+            if child.tag == tag:
+                yield child
+            else:
+                yield from _within(child, tag)
+
+
 def _emit(node: Node, page: Page, keep: bool) -> None:
     number = int(node.attrs["start"]) if node.tag == "ol" and (node.attrs.get("start") or "").isdecimal() else 1
-    for child in node.children:
+    for child in _parts_shown(node):
         if isinstance(child, str):
             page.add(child, keep)
         elif child.tag == "br":
@@ -213,6 +263,7 @@ def _emit(node: Node, page: Page, keep: bool) -> None:
                 edge = 1
             if edge:
                 page.end_block(edge)
+            page.space |= child.tag in APART
             before = page.lead
             if child.tag == "li":
                 page.lead = before + (f"{number}. " if node.tag == "ol" else "- ")
@@ -222,6 +273,7 @@ def _emit(node: Node, page: Page, keep: bool) -> None:
             else:
                 _emit(child, page, keep or child.tag == "pre")
             page.lead = before if child.tag == "li" else page.lead
+            page.space |= child.tag in APART
             if edge:
                 page.end_block(edge)
 
