@@ -46,18 +46,27 @@ class WordTokens:
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.codes: dict[bytes, int] = {}
-        self.starts = self.lengths = np.empty(0, np.int64)
-        self.ids = np.empty(0, np.uint32)
+        self.words = self.tokens = 0
+        self.starts, self.lengths, self.ids = np.zeros(1024, np.int64), np.zeros(1024, np.int64), np.zeros(1024, np.uint32)
 
     def _store(self, words: list[bytes], lengths: np.ndarray, ids: np.ndarray) -> None:
-        self.codes.update(zip(words, range(len(self.lengths), len(self.lengths) + len(words))))
-        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
-        self.lengths = np.concatenate((self.lengths, lengths))
-        self.ids = np.concatenate((self.ids, ids))
+        """Remember new words; the arrays double when they are full, so little is copied."""
+        self.codes.update(zip(words, range(self.words, self.words + len(words))))
+        while self.words + len(words) > len(self.starts):
+            self.starts, self.lengths = (np.concatenate((x, np.zeros_like(x))) for x in (self.starts, self.lengths))
+        while self.tokens + len(ids) > len(self.ids):
+            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
+        new = slice(self.words, self.words + len(words))
+        self.starts[new], self.lengths[new] = self.tokens + np.cumsum(lengths) - lengths, lengths
+        self.ids[self.tokens : self.tokens + len(ids)] = ids
+        self.words, self.tokens = new.stop, self.tokens + len(ids)
 
     def _gather(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each known word, and all ids in turn."""
@@ -66,16 +75,38 @@ class WordTokens:
         places = np.repeat(self.starts[codes] - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
         return lengths, self.ids[places]
 
+    def _encode_each(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each new word, and all ids in turn."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return lengths, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
+
+    def _encode_letters(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that are all letters: encoded as one text, each has one token that ends a word."""
+        if not self.last.any():
+            return self._encode_each(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, np.uint32)
+        return np.diff(np.flatnonzero(self.last[ids]), prepend=-1), ids
+
     def _learn(self, new: set[bytes]) -> None:
         """Encode new words; marks after a last letter are tokens of their own and looked up as such."""
-        stems = {w: w.rstrip(MARKS) for w in new}
-        ends = {w: (stem, w[len(stem) :]) for w, stem in stems.items() if len(stem) < len(w) and stem[-1:].isalpha()}
-        plain = list((new - ends.keys()) | set(chain.from_iterable(ends.values())).difference(self.codes))
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self._store(plain, lengths, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())))
-        lengths, ids = self._gather(list(chain.from_iterable(ends.values())))
-        self._store(list(ends), lengths.reshape(-1, 2).sum(1), ids)
+        letters, ends, plain = [], {}, set()
+        for word in new:
+            if word.isalpha():  # ASCII letters only
+                letters.append(word)
+            elif (stem := word.rstrip(MARKS)) != word and stem[-1:].isalpha():
+                ends[word] = stem, word[len(stem) :]
+            else:
+                plain.add(word)
+        for part in set(chain.from_iterable(ends.values())).difference(self.codes, new):
+            letters.append(part) if part.isalpha() else plain.add(part)
+        if letters:
+            self._store(letters, *self._encode_letters(letters))
+        if plain:
+            self._store(list(plain), *self._encode_each(list(plain)))
+        if ends:
+            lengths, ids = self._gather(list(chain.from_iterable(ends.values())))
+            self._store(list(ends), lengths.reshape(-1, 2).sum(1), ids)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.codes) > KNOWN_WORDS:
