@@ -209,7 +209,18 @@ def labelled_pages(details: DataFrame) -> DataFrame:
     )
 
 
+def product_shares(labelled: DataFrame, rows: DataFrame) -> DataFrame:
+    """The columns of :func:`score_products` with each product's share of the labelled pages as
+    its probability, for training pages whose texts tell nothing."""
+    n = labelled.count()
+    sizes = labelled.select(F.explode(F.array_compact("labels")).alias("product")).groupBy("product").count().collect()
+    each = [F.struct(F.lit(r["product"]).alias("product"), F.lit(r["count"] / n).alias("probability")) for r in sizes]
+    each = F.array(*each).cast("array<struct<product:string,probability:double>>")
+    return rows.select("url", F.explode(each).alias("p")).select("url", "p.*", (F.col("p.probability") >= 0.5).alias("predicted"))
+
+
 def product_type_classifier(details: DataFrame) -> DataFrame:
     """Train on pages with product tags; predict every type for pages without."""
-    featurizer, models = train_product_models(labelled_pages(details))
-    return score_products(featurizer, models, details.where(F.col("products").isNull()))
+    labelled, rest = labelled_pages(details), details.where(F.col("products").isNull())
+    featurizer, models = train_product_models(labelled)
+    return score_products(featurizer, models, rest) if models else product_shares(labelled, rest)

@@ -111,3 +111,13 @@ def test_texts_meet_the_dictionary_before_anything_is_shuffled(spark):
     plan = P.match_terms(texts, terms)._jdf.queryExecution().executedPlan().toString()
     grouped = plan[plan.index("hashpartitioning(_id", plan.index("collect_set(")):]
     assert "BroadcastHashJoin [_g" in grouped and "hashpartitioning" not in grouped[1:].split("BroadcastHashJoin [_g")[0]
+
+
+def test_pages_without_descriptions_teach_the_shares_of_products(spark):
+    details = spark.createDataFrame(
+        [("a", None, ["Loans"]), ("b", "", ["Loans", "Cards"]), ("c", None, []), ("d", "text", None), ("e", None, None)],
+        "url string, description string, products array<string>",
+    )
+    found = {(r.url, r["product"]): (round(r.probability, 3), r.predicted) for r in P.product_type_classifier(details).collect()}
+    assert found == {(u, p): v for u in "de" for p, v in (("Loans", (0.667, True)), ("Cards", (0.333, False)))}
+    assert P.product_type_classifier(details.where("products is null")).count() == 0
