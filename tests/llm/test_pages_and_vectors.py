@@ -6,6 +6,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import zstandard
 
 from orderwatch.llm import vectors, warc
@@ -136,13 +137,17 @@ def test_links_match_all_pairs(spark):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
-def test_deep_forest_finds_nine_links_in_ten(monkeypatch):
+def test_deep_forest_finds_nearly_all_close_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "LEAF", 8)
     rng = np.random.default_rng(4)
     base = rng.normal(size=(1500, 64))
-    data = np.concatenate((base, base + rng.normal(size=base.shape) * 0.17))
+    # Besides pairs at the limit there is a dense group, which no split may multiply.
+    data = np.concatenate((base, base + rng.normal(size=base.shape) * 0.17, base[:1] + rng.normal(size=(900, 64)) * 0.01))
     data /= np.linalg.norm(data, axis=1, keepdims=True)
-    leaves = [set(x) for x in vectors.Forest(data, 6, 0.98).leaves(data)]
-    pairs = np.argwhere(np.triu(data @ data.T >= 0.98, 1))
+    table = spark.createDataFrame([(i, "a", v.tolist()) for i, v in enumerate(data)], "id long, group string, vector array<double>")
+    found = {r.id: set(r.places) for r in vectors.leaves(table, 0.98).groupBy("id").agg(F.collect_set("place").alias("places")).collect()}
+    assert set(found) == set(range(len(data)))
+    assert np.mean([len(x) for x in found.values()]) < 10
+    pairs = np.argwhere(np.triu(data[:3000] @ data[:3000].T >= 0.98, 1))
     assert len(pairs) > 500
-    assert np.mean([bool(leaves[i] & leaves[j]) for i, j in pairs]) >= 0.99
+    assert np.mean([bool(found[i] & found[j]) for i, j in pairs]) >= 0.99
