@@ -14,7 +14,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache, partial
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,11 @@ MARKS = b".,;:!?#$%&*|"
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
 
+def _all_letters(text: str) -> bool:
+    """Whether the text is all letters and stays so in lower case, which adds marks to a few."""
+    return text.isalpha() and text.lower().isalpha()
+
+
 class WordTokens:
     """Token ids of texts, looked up word by word.
 
@@ -68,9 +73,8 @@ class WordTokens:
         self.ids[self.tokens : self.tokens + len(ids)] = ids
         self.words, self.tokens = new.stop, self.tokens + len(ids)
 
-    def _gather(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _gather(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each known word, and all ids in turn."""
-        codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
         lengths = self.lengths[codes]
         places = np.repeat(self.starts[codes] - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
         return lengths, self.ids[places]
@@ -83,29 +87,31 @@ class WordTokens:
 
     def _encode_letters(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The same for words that are all letters: encoded as one text, each has one token that ends a word."""
-        if not self.last.any():
-            return self._encode_each(words)
         ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, np.uint32)
-        return np.diff(np.flatnonzero(self.last[ids]), prepend=-1), ids
+        ends = np.flatnonzero(self.last[ids])
+        return (np.diff(ends, prepend=-1), ids) if len(ends) == len(words) else self._encode_each(words)
 
     def _learn(self, new: set[bytes]) -> None:
         """Encode new words; marks after a last letter are tokens of their own and looked up as such."""
-        letters, ends, plain = [], {}, set()
-        for word in new:
-            if word.isalpha():  # ASCII letters only
-                letters.append(word)
-            elif (stem := word.rstrip(MARKS)) != word and stem[-1:].isalpha():
+        letters = list(filter(bytes.isalpha, new))  # ASCII letters only
+        ends, plain = {}, set()
+        for word in new.difference(letters):
+            stem = word.rstrip(MARKS)
+            if len(stem) < len(word) and (stem[-1:].isalpha() or _all_letters(stem.decode()[-1:])):
                 ends[word] = stem, word[len(stem) :]
+            elif _all_letters(word.decode()):
+                letters.append(word)
             else:
                 plain.add(word)
         for part in set(chain.from_iterable(ends.values())).difference(self.codes, new):
-            letters.append(part) if part.isalpha() else plain.add(part)
+            letters.append(part) if _all_letters(part.decode()) else plain.add(part)
         if letters:
             self._store(letters, *self._encode_letters(letters))
         if plain:
             self._store(list(plain), *self._encode_each(list(plain)))
         if ends:
-            lengths, ids = self._gather(list(chain.from_iterable(ends.values())))
+            parts = list(chain.from_iterable(ends.values()))
+            lengths, ids = self._gather(np.fromiter(map(self.codes.__getitem__, parts), np.int64, len(parts)))
             self._store(list(ends), lengths.reshape(-1, 2).sum(1), ids)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -115,10 +121,13 @@ class WordTokens:
         data = [t.encode("utf-8", "replace") for t in texts]
         split = [(d if b"<|" in d else d.lower()).split() for d in data]
         words = list(chain.from_iterable(split))
-        new = set(words).difference(self.codes)
-        if new:
-            self._learn(new)
-        lengths, ids = self._gather(words)
+        codes = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(codes < 0)
+        if len(unknown):
+            new = [words[i] for i in unknown.tolist()]
+            self._learn(set(new))
+            codes[unknown] = np.fromiter(map(self.codes.__getitem__, new), np.int64, len(new))
+        lengths, ids = self._gather(codes)
         bounds = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum([len(s) for s in split])]
         return np.split(ids, bounds[:-1])
 

@@ -10,7 +10,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
-from orderwatch.llm import neardup, token_counts
+from orderwatch.llm import neardup, packing, token_counts
 from orderwatch.llm.html_text import visible_text
 
 
@@ -115,3 +115,16 @@ def test_every_visible_word_of_built_pages_once_and_in_order():
 def test_cells_stand_in_their_columns():
     html = "<table><thead><tr><th>H</th><th>I</th></tr></thead><tr><td colspan=2>a</td><td>b</td></tr><tr><td rowspan=2>c<td>d<td>e<tr><td>f<td>g</table>"
     assert visible_text(html) == "H  I\na     b\nc  d  e\n   f  g"
+
+
+def test_tokens_looked_up_by_word_equal_those_of_whole_texts():
+    """Made-up texts with letters that change their class or length in lower case, and marks after them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordTokens(file.read())
+    texts = [
+        "İstanbul, İİ. Σίσυφος ΟΔΟΣ. naïve, été, ́, 'll don't foo's. ß! ﬁ. ١٢ x1. <|endoftext|> Ab ŉ. 한국어. i̇.",
+        "", " \n\t ", "a b c, ͅ. ᾳ.", "Élan, élan. ÉLAN! naïve...", "one, two; three 3.5% a#b",
+    ]
+    plain = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in words.encode(texts)] == [x.ids for x in plain]
+    assert [x.tolist() for x in words.encode(texts)] == [x.ids for x in plain]
