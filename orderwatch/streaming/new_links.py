@@ -1,11 +1,9 @@
 """Order links as they first appear on the listing, tracked over a stream of fetches.
 
-Every successful fetch of a listing page counts, not only the latest.  Each
-micro-batch parses its listing fetches, resolves their entry links, counts a
-link once per fetch, and commits per link its earliest sighting and number of
-fetches.  The result reduces the committed batches per link (least first
-sighting, summed fetches), so late rows still move ``first_seen`` earlier and
-a replayed batch is never counted twice.
+Every successful fetch of a listing page counts, not only the latest.  The stream parses
+listing fetches and appends the links that each one shows to a Parquet table.  The
+result reduces that narrow table per link, so late rows still move ``first_seen``
+earlier.
 """
 
 from __future__ import annotations
@@ -18,65 +16,31 @@ from orderwatch.functions.links import resolve_link
 from orderwatch.operators.extract import Field, Records, extract_fields
 from orderwatch.session import work_dir
 from orderwatch.sources.pages import is_listing_url, is_successful
-from orderwatch.streaming.changelog import commit_batch, compact, read_committed
-from orderwatch.streaming.page_refresh import fetch_stream
+from orderwatch.streaming.page_refresh import append_stream, fetch_stream
 
-LINK_SCHEMA = "link string, first_seen timestamp, sightings bigint"
+SHOWN_SCHEMA = "page_key bigint, fetched_at timestamp, link string"
 ENTRY_LINKS = Records(
     "entries", "article.o-post-preview", (Field("href", ("h3.o-post-preview__title", "a"), "attr:href"),)
 )
 
 
-def batch_sightings(fetches: DataFrame, site=CONSUMER_BUREAU) -> DataFrame:
-    """``link, first_seen, sightings`` of one batch of fetches."""
+def shown_links(fetches: DataFrame, site=CONSUMER_BUREAU) -> DataFrame:
+    """``page_key, fetched_at, link`` for every entry of every successful listing fetch."""
     ok = fetches.where(is_listing_url(site=site) & is_successful())
-    parsed = _entry_hrefs(ok)
-    per_fetch = (
-        parsed.select("page_key", "fetched_at", F.explode("hrefs").alias("href"))
-        .select("page_key", "fetched_at", resolve_link(F.col("href"), site.root).alias("link"))
-        .where(F.col("link").isNotNull())
-        .distinct()
-    )
-    return per_fetch.groupBy("link").agg(
-        F.min("fetched_at").alias("first_seen"), F.count(F.lit(1)).cast("bigint").alias("sightings")
-    )
+    parsed = extract_fields(ok.select("page_key", "fetched_at", "html"), [ENTRY_LINKS], keep=["page_key", "fetched_at"])
+    hrefs = parsed.select("page_key", "fetched_at", F.explode(F.array_distinct(F.col("entries.href"))).alias("href"))
+    return hrefs.select("page_key", "fetched_at", resolve_link(F.col("href"), site.root).alias("link")).where(F.col("link").isNotNull())
 
 
-def _entry_hrefs(fetches: DataFrame) -> DataFrame:
-    """The first link of each entry's title, per fetch."""
-    parsed = extract_fields(fetches.select("page_key", "fetched_at", "html"), [ENTRY_LINKS], keep=["page_key", "fetched_at"])
-    return parsed.select("page_key", "fetched_at", F.transform("entries", lambda e: e["href"]).alias("hrefs"))
-
-
-def _fold_links(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("link").agg(
-        F.min("first_seen").alias("first_seen"), F.sum("sightings").cast("bigint").alias("sightings")
-    )
-
-
-def links_table(spark: SparkSession, table: str) -> DataFrame:
-    return _fold_links(read_committed(spark, table, LINK_SCHEMA))
-
-
-def compact_links(spark: SparkSession, table: str) -> int | None:
-    """Fold the committed batches into one row per link as a new base."""
-    return compact(spark, table, LINK_SCHEMA, _fold_links)
-
-
-def start_new_links(source: DataFrame, table: str, checkpoint: str, trigger_available_now: bool = True):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch_sightings(batch), table, batch_id)
-
-    writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    if trigger_available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def link_sightings(shown: DataFrame) -> DataFrame:
+    """``link, first_seen, sightings``: the earliest fetch that shows a link and how many do."""
+    return shown.groupBy("link").agg(F.min("fetched_at").alias("first_seen"), F.count_distinct("page_key").alias("sightings"))
 
 
 def new_links_stream(spark: SparkSession, source_path: str, table: str, checkpoint: str, schema) -> DataFrame:
-    query = start_new_links(fetch_stream(spark, source_path, schema), table, checkpoint)
-    query.awaitTermination()
-    return links_table(spark, table)
+    """Consume all fetch files available under ``source_path`` and return the links seen so far."""
+    append_stream(shown_links(fetch_stream(spark, source_path, schema)), table, checkpoint).awaitTermination()
+    return link_sightings(spark.read.schema(SHOWN_SCHEMA).parquet(table))
 
 
 def new_links_stream_job(spark: SparkSession, base: str) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Keep a latest-snapshot-per-URL table current as page fetches stream in.
-
-Each micro-batch reduces its own successful fetches to the best one per URL,
-keeps only those that beat what the table already holds (read from the
-table's key columns, never its HTML), and commits them as that batch's
-upserts.  The table is the committed upserts reduced per URL, so a late fetch
-older than the held row never replaces it, and a batch replayed after a restart
-is not applied twice.
+"""Keep the latest snapshot per URL current as page fetches stream in.
+
+The stream appends successful fetches to a Parquet table through Spark's file sink,
+which commits every batch exactly once, also when a run is stopped and resumed.  A
+batch costs only its own rows: nothing is shuffled and nothing older is read.  The
+current snapshots are the latest fetch per URL of that table, so a late fetch never
+replaces a newer one.
+
+For a stream that runs for long, write :func:`current_snapshots` to a new table now and
+then and pass it as ``base`` from then on.  The sink's ``retention`` then lets files
+that the base covers leave the stream's table.
 """
 
 from __future__ import annotations
@@ -14,59 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwatch.session import work_dir
-from orderwatch.sources.pages import latest_snapshots
-from orderwatch.streaming.changelog import commit_batch, compact, read_committed
+from orderwatch.sources.pages import latest_snapshots, successful
 
 SNAPSHOT_SCHEMA = "url string, page_key bigint, fetched_at timestamp, html string"
-KEY_SCHEMA = "url string, page_key bigint, fetched_at timestamp"
-
-
-def _latest(upserts: DataFrame) -> DataFrame:
-    return latest_snapshots(upserts.withColumn("http_status", F.lit(200))).select(
-        "url", "page_key", "fetched_at", "html"
-    )
-
-
-def current_snapshots(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """The table as of its committed batches: one row per URL."""
-    return _latest(read_committed(spark, table, SNAPSHOT_SCHEMA, before))
 
 
-def compact_snapshots(spark: SparkSession, table: str) -> int | None:
-    """Fold the committed upserts into one row per URL as a new base (run it
-    from a scheduled job or every few batches); returns the last batch folded."""
-    return compact(spark, table, SNAPSHOT_SCHEMA, _latest)
+def current_snapshots(spark: SparkSession, table: str, base: DataFrame | None = None) -> DataFrame:
+    """``url, page_key, fetched_at, html`` of the latest fetch per URL in ``table`` and ``base``."""
+    rows = spark.read.schema(SNAPSHOT_SCHEMA).parquet(table)
+    if base is not None:
+        rows = rows.join(base.select("page_key"), "page_key", "left_anti").unionByName(base)
+    return latest_snapshots(rows.withColumn("http_status", F.lit(200)))
 
 
-def _apply_batch(table: str, compact_every: int | None = None):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        best = latest_snapshots(batch)
-        held = (
-            read_committed(spark, table, KEY_SCHEMA, before=batch_id)
-            .groupBy("url")
-            .agg(F.max(F.struct("fetched_at", "page_key")).alias("held"))
-        )
-        newer = best.join(held, "url", "left").where(
-            F.col("held").isNull() | (F.struct("fetched_at", "page_key") > F.col("held"))
-        )
-        commit_batch(newer.select("url", "page_key", "fetched_at", "html"), table, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_snapshots(spark, table)
+def append_stream(rows: DataFrame, table: str, checkpoint: str, retention: str | None = None):
+    """Append a stream's available rows to a Parquet table; returns the running query.
 
-    return apply
+    ``retention``, such as ``"30d"``, is how long its files stay part of the table.
+    """
+    writer = rows.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+    if retention:
+        writer = writer.option("retention", retention)
+    return writer.trigger(availableNow=True).start()
 
 
-def start_page_refresh(
-    source: DataFrame, table: str, checkpoint: str, trigger_available_now: bool = True, compact_every: int | None = None
-):
-    """Start the streaming upsert of ``source`` (a streaming DataFrame of fetches)
-    into ``table``; returns the running query.  With ``compact_every`` the
-    table is compacted after every that many batches."""
-    writer = source.writeStream.foreachBatch(_apply_batch(table, compact_every)).option("checkpointLocation", checkpoint)
-    if trigger_available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def start_page_refresh(source: DataFrame, table: str, checkpoint: str, retention: str | None = None):
+    """Append the successful fetches of ``source``, a stream of fetches, to ``table``."""
+    return append_stream(successful(source).select("url", "page_key", "fetched_at", "html"), table, checkpoint, retention)
 
 
 def fetch_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,7 +56,7 @@ def fetch_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
 
 def incremental_page_refresh(spark: SparkSession, source_path: str, table: str, checkpoint: str, schema) -> DataFrame:
     """Consume all fetch files available under ``source_path`` into ``table`` and
-    return the table."""
+    return the current snapshots."""
     query = start_page_refresh(fetch_stream(spark, source_path, schema), table, checkpoint)
     query.awaitTermination()
     return current_snapshots(spark, table)

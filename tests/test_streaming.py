@@ -19,6 +19,15 @@ def split_fetches(spark, sf01, folder, parts=4):
     return fetches, schema
 
 
+def forget_last_commit(checkpoint):
+    """Leave the checkpoint as a crash does that comes after the sink's write and before the batch's end."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 def test_page_refresh_survives_restarts(spark, sf01, scratch):
     src = os.path.join(scratch, "src")
     fetches, schema = split_fetches(spark, sf01, src)
@@ -42,14 +51,16 @@ def test_page_refresh_survives_restarts(spark, sf01, scratch):
 
 
 def test_replayed_batch_is_not_applied_twice(spark, sf01, scratch):
-    fetches = spark.read.parquet(f"{sf01}/web_pages.parquet")
-    table = os.path.join(scratch, "links")
-    rows = new_links.batch_sightings(fetches)
-    from orderwatch.streaming.changelog import commit_batch
-
-    assert commit_batch(rows, table, 0)
-    assert not commit_batch(rows, table, 0)
-    assert sorted(new_links.links_table(spark, table).collect()) == sorted(rows.collect())
+    src = os.path.join(scratch, "src")
+    fetches, schema = split_fetches(spark, sf01, src, parts=2)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    counts = []
+    for _ in range(2):
+        stream = page_refresh.fetch_stream(spark, os.path.join(src, "part*"), schema, max_files_per_trigger=1)
+        page_refresh.start_page_refresh(stream, table, ckpt).awaitTermination()
+        counts.append(spark.read.parquet(table).count())
+        forget_last_commit(ckpt)
+    assert counts[0] == counts[1] == fetches.where("http_status = 200 AND html IS NOT NULL").count()
 
 
 def test_new_links_counts_each_fetch_once(spark, sf01, scratch):
@@ -57,50 +68,25 @@ def test_new_links_counts_each_fetch_once(spark, sf01, scratch):
     fetches, schema = split_fetches(spark, sf01, src, parts=3)
     stream = page_refresh.fetch_stream(spark, os.path.join(src, "part*"), schema, max_files_per_trigger=1)
     table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
-    new_links.start_new_links(stream, table, ckpt).awaitTermination()
-    got = {r["link"]: (r["first_seen"], r["sightings"]) for r in new_links.links_table(spark, table).collect()}
-    whole = {r["link"]: (r["first_seen"], r["sightings"]) for r in new_links.batch_sightings(fetches).collect()}
+    page_refresh.append_stream(new_links.shown_links(stream), table, ckpt).awaitTermination()
+    forget_last_commit(ckpt)
+    links = new_links.new_links_stream(spark, os.path.join(src, "part*"), table, ckpt, schema)
+    got = {r["link"]: (r["first_seen"], r["sightings"]) for r in links.collect()}
+    whole = {}
+    for r in new_links.shown_links(fetches).distinct().collect():
+        seen, count = whole.get(r["link"], (r["fetched_at"], 0))
+        whole[r["link"]] = min(seen, r["fetched_at"]), count + 1
     assert got == whole and len(got) > 10
 
 
-def test_compaction_keeps_the_table_and_bounds_reads(spark, sf01, scratch):
-    from orderwatch.streaming import changelog
-
+def test_snapshots_written_as_a_base_and_later_fetches_give_the_same_table(spark, sf01, scratch):
     src = os.path.join(scratch, "src")
-    fetches, schema = split_fetches(spark, sf01, src, parts=5)
-    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
-    stream = page_refresh.fetch_stream(spark, os.path.join(src, "part*"), schema, max_files_per_trigger=1)
-    page_refresh.start_page_refresh(stream, table, ckpt, compact_every=2).awaitTermination()
-    bases = changelog.committed_bases(spark, table)
-    batches = changelog.committed_attempts(spark, table)
-    assert sorted(bases) == [1, 3] and len(batches) == 5
-    got = page_refresh.current_snapshots(spark, table)
+    fetches, schema = split_fetches(spark, sf01, src, parts=3)
+    tables = [os.path.join(scratch, name) for name in ("early", "late")]
+    for table, part in zip(tables, ("part[01]", "part[12]")):
+        stream = page_refresh.fetch_stream(spark, os.path.join(src, part), schema)
+        page_refresh.start_page_refresh(stream, table, f"{table}-checkpoint", retention="30d").awaitTermination()
+    folder = os.path.join(scratch, "base")
+    page_refresh.current_snapshots(spark, tables[0]).write.parquet(folder)
+    got = page_refresh.current_snapshots(spark, tables[1], base=spark.read.parquet(folder))
     assert sorted(got.collect()) == sorted(latest_snapshots(fetches).collect())
-    # Reads start at the newest base: only the batch after it is read besides.
-    read = changelog.read_committed(spark, table, page_refresh.SNAPSHOT_SCHEMA).inputFiles()
-    assert any("base=000000000003" in f for f in read)
-    assert not any("batch=00000000000" + str(b) in f for b in (0, 1, 2, 3) for f in read)
-    # A base is used only for reads before a later batch than it covers.
-    early = page_refresh.current_snapshots(spark, table, before=3)
-    want_early = latest_snapshots(
-        changelog.read_committed(spark, table, page_refresh.SNAPSHOT_SCHEMA, before=3).withColumn("http_status", F.lit(200))
-    )
-    assert sorted(early.collect()) == sorted(want_early.select("url", "page_key", "fetched_at", "html").collect())
-    assert not any("base=000000000003" in f for f in changelog.read_committed(
-        spark, table, page_refresh.SNAPSHOT_SCHEMA, before=3).inputFiles())
-
-
-def test_link_compaction_folds_counts_once(spark, sf01, scratch):
-    from orderwatch.streaming.changelog import commit_batch
-
-    fetches = spark.read.parquet(f"{sf01}/web_pages.parquet")
-    table = os.path.join(scratch, "links")
-    halves = [fetches.where(F.pmod(F.col("page_key"), F.lit(2)) == i) for i in (0, 1)]
-    commit_batch(new_links.batch_sightings(halves[0]), table, 0)
-    assert new_links.compact_links(spark, table) == 0
-    assert new_links.compact_links(spark, table) == 0
-    commit_batch(new_links.batch_sightings(halves[1]), table, 1)
-    got = sorted(new_links.links_table(spark, table).collect())
-    assert got == sorted(new_links.batch_sightings(fetches).collect())
-    assert new_links.compact_links(spark, table) == 1
-    assert sorted(new_links.links_table(spark, table).collect()) == got
