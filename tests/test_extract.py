@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import tracemalloc
 
 import pyarrow as pa
 
@@ -24,3 +25,13 @@ def test_parsed_pages_leave_no_elements_behind():
         assert not [x for x in gc.get_objects() if isinstance(x, Node)]
     finally:
         gc.enable()
+
+
+def test_pages_of_a_batch_are_read_one_at_a_time():
+    batch = _batch(["<p>" + "x" * 100_000] * 200)
+    tracemalloc.start()
+    found = [n for part in _extracted([batch], COUNT, "html", ["url"]) for n in part["n"].to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [1] * 200
+    assert peak < 4_000_000  # the batch holds 20 MB
