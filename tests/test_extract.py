@@ -35,3 +35,9 @@ def test_pages_of_a_batch_are_read_one_at_a_time():
     tracemalloc.stop()
     assert found == [1] * 200
     assert peak < 4_000_000  # the batch holds 20 MB
+
+
+def test_fields_of_a_large_batch_are_handed_on_in_parts():
+    parts = list(_extracted([_batch(["<p>a"] * 250)], COUNT, "html", ["url"]))
+    assert [p.num_rows for p in parts] == [100, 100, 50]
+    assert [u for p in parts for u in p["url"].to_pylist()] == [f"u{i}" for i in range(250)]
