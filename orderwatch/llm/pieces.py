@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import chain
@@ -24,45 +23,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARKER = "▁"
-#: A space and the marker's own character are the same to a model.
-MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
+MARKED_WORD = re.compile(" +[^ ]*")
 #: A task's table is emptied when it holds this many words or this many ids.
-MOST_WORDS, MOST_IDS = 100_000, 1_000_000
+MOST_WORDS, MOST_IDS = 400_000, 3_000_000
+#: New words are segmented this many at a time, as one text.
+WORDS_AT_ONCE = 64
 #: Texts are encoded together up to about this many characters.
 BATCH_CHARS = 1_000_000
 
 
+def marked_words(text: str | None) -> list[str]:
+    """The marked words of a text, each without its first marker; other markers are spaces."""
+    if not text:
+        return []
+    text = " " + text.replace(MARKER, " ")  # the same to a model
+    return [w[1:] for w in MARKED_WORD.findall(text)] if "  " in text else text[1:].split(" ")
+
+
 class WordTable:
     """The marked words met so far and the ids of each."""
 
     def __init__(self, model: bytes) -> None:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size()))
+        pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
+        self.opens = np.array([piece.startswith(MARKER) for piece in pieces])
         if any(MARKER in piece.lstrip(MARKER) for piece in pieces) or self.processor.normalize("a  ﬁ ") != f"{MARKER}a{MARKER * 2}ﬁ{MARKER}":
             raise ValueError("the model has pieces that cross white space, or changes texts before it splits them")
         self.alone = self.processor.piece_to_id(MARKER)
         self.clear()
 
     def clear(self) -> None:
-        self.places, self.ids, self.ends = {}, array("i"), array("q", [0])
+        self.places, self.ids, self.ends = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def add(self, words: list[str]) -> None:
         if len(self.places) > MOST_WORDS or len(self.ids) > MOST_IDS:
             self.clear()
-        new = [w for w in set(words) if w not in self.places]
+        new = set(words).difference(self.places)
+        # A word with one marker has one piece that starts with a marker, so such words are told apart in a joined text.
+        plain = [w for w in new if w and w[0] != " "]
+        joined = [" ".join(plain[i : i + WORDS_AT_ONCE]) for i in range(0, len(plain), WORDS_AT_ONCE)]
         # The model puts a marker before each text, which stands for the first one here.
-        for word, ids in zip(new, self.processor.encode([w[1:] for w in new], num_threads=1)):
-            self.places[word] = len(self.places)
-            self.ids.extend(ids or [self.alone])
-            self.ends.append(len(self.ids))
+        ids = np.fromiter(chain.from_iterable(self.processor.encode(joined, num_threads=1)), np.int32)
+        starts = np.flatnonzero(self.opens[ids])
+        if len(starts) == len(plain):
+            self._store(plain, np.diff(starts, append=len(ids)), ids)
+            new.difference_update(plain)
+        rest = list(new)
+        found = [ids or [self.alone] for ids in self.processor.encode(rest, num_threads=1)]
+        self._store(rest, np.fromiter(map(len, found), np.int64, len(found)), np.fromiter(chain.from_iterable(found), np.int32))
+
+    def _store(self, words: list[str], lengths: np.ndarray, ids: np.ndarray) -> None:
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(lengths)))
+        self.ids = np.concatenate((self.ids, ids))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and where each text's ids end."""
-        parts = [MARKED_WORD.findall(" " + text) if text else [] for text in texts]
+        parts = list(map(marked_words, texts))
         words = list(chain.from_iterable(parts))
         self.add(words)
         places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        ends, ids = np.array(self.ends), np.array(self.ids, np.int32)
+        ends, ids = self.ends, self.ids
         lengths = ends[places + 1] - ends[places]
         after = np.concatenate(([0], np.cumsum(lengths)))
         joined = ids[np.repeat(ends[places] - after[:-1], lengths) + np.arange(after[-1])]

@@ -43,6 +43,22 @@ def test_table_is_emptied_when_full(monkeypatch):
         assert len(table.places) == held
 
 
+def test_new_words_are_segmented_together():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        table = pieces.WordTable(file.read())
+    library, given = table.processor, []
+
+    class Counting:
+        def encode(self, texts, **options):
+            given.extend(texts)
+            return library.encode(texts, **options)
+
+    table.processor = Counting()
+    text = " ".join(f"w{i}é" for i in range(1000)) + "  two ▁▁marks "
+    assert table.encode([text])[0].tolist() == library.encode(text)
+    assert len(given) < 30
+
+
 def _variants(texts: list, lead: float) -> dict:
     """Every word's count, number of near words, form and root, by comparing all words."""
     lower = lambda w: re.sub("[A-Z]", lambda m: m[0].lower(), w)
