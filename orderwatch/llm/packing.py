@@ -32,6 +32,8 @@ ROUTE_TERMS = 4
 DRAWN = 20
 #: Words whose tokens a worker remembers before it starts anew.
 KNOWN_WORDS = 1_000_000
+#: New words of letters are encoded this many at a time, as one text.
+WORDS_AT_ONCE = 100
 MARKS = b".,;:!?#$%&*|"
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
@@ -86,8 +88,9 @@ class WordTokens:
         return lengths, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
 
     def _encode_letters(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The same for words that are all letters: encoded as one text, each has one token that ends a word."""
-        ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, np.uint32)
+        """The same for words that are all letters: in a joined text, each has one token that ends a word."""
+        joined = [b" ".join(words[i : i + WORDS_AT_ONCE]).decode() for i in range(0, len(words), WORDS_AT_ONCE)]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)), np.uint32)
         ends = np.flatnonzero(self.last[ids])
         return (np.diff(ends, prepend=-1), ids) if len(ends) == len(words) else self._encode_each(words)
 
@@ -162,6 +165,14 @@ class Corpus:
         # Terms in over half of the documents tell nothing and have no weight.
         return np.maximum(np.log((self.documents - self.found + 0.5) / (self.found + 0.5)), 0)
 
+    @cached_property
+    def ranked(self) -> tuple[np.ndarray, np.ndarray]:
+        """All terms, the rarest first, and the rank of each term among them."""
+        by_rarity = np.argsort(self.found, kind="stable")
+        ranks = np.empty(len(by_rarity), np.min_scalar_type(len(by_rarity)))
+        ranks[by_rarity] = np.arange(len(by_rarity))
+        return by_rarity, ranks
+
     @classmethod
     def of(cls, documents: list[np.ndarray]) -> Corpus:
         found = np.bincount(np.concatenate([np.unique(d) for d in documents]))
@@ -169,10 +180,10 @@ class Corpus:
 
     def route(self, document: np.ndarray, least: int) -> bytes:
         """The rarest terms of a document that at least ``least`` documents hold, as a sort key."""
-        terms = np.unique(document)
-        terms = terms[self.found[terms] >= least]
-        rarest = terms[np.argsort(self.found[terms], kind="stable")[:ROUTE_TERMS]]
-        return rarest.astype(">u4").tobytes().ljust(4 * ROUTE_TERMS, b"\0")
+        by_rarity, ranks = self.ranked
+        own = np.unique(ranks[document])
+        first = np.searchsorted(own, np.searchsorted(self.found, least, sorter=by_rarity))
+        return by_rarity[own[first : first + ROUTE_TERMS]].astype(">u4").tobytes().ljust(4 * ROUTE_TERMS, b"\0")
 
 
 def _term_counts(batches: Iterator[pd.DataFrame], width: str, terms: int) -> Iterator[pd.DataFrame]:

@@ -191,6 +191,24 @@ def test_packing_holds_every_token_once(docs):
     assert max(lengths) <= 512 and sum(n < 512 for n in lengths) <= 1
 
 
+def test_new_words_of_letters_are_encoded_in_short_texts():
+    import os
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokens = packing.WordTokens(file.read())
+    library, given = tokens.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    tokens.tokenizer = Counting()
+    text = " ".join(a + b + c for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyz")
+    assert tokens.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert max(len(t.split()) for t in given) <= 100
+
+
 def test_related_documents_meet_across_shards(spark, monkeypatch):
     """Made-up texts on 40 topics, far more than one shard holds."""
     monkeypatch.setattr(packing, "SHARD_BYTES", 10_000)
