@@ -25,14 +25,20 @@ def _token_hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
 
 
-def _buckets(hashes: Column) -> Column:
-    """Buckets of the tokens and of the pairs of neighbouring tokens."""
-    pairs = F.zip_with(
-        F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - 1, F.lit(0))),
-        F.slice(hashes, F.lit(2), F.greatest(F.size(hashes) - 1, F.lit(0))),
-        lambda x, y: F.pmod(F.xxhash64(x, y), F.lit(BUCKETS)).cast("int"),
-    )
-    return F.concat(F.transform(hashes, lambda x: F.pmod(x, F.lit(BUCKETS)).cast("int")), pairs)
+def _bucket(value: Column) -> Column:
+    return value.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+
+
+def _run(values: Column, start: int, shorter: int) -> Column:
+    """The elements from place ``start`` on (from 0), ``shorter`` fewer than there are."""
+    return F.slice(values, F.lit(start + 1), F.greatest(F.size(values) - shorter, F.lit(0)))
+
+
+def _total_weight(hashes: Column, weights: Column) -> Column:
+    """Sum of the weights of the tokens and of the pairs of neighbouring tokens."""
+    add = lambda total, h: total + F.get(weights, _bucket(h))
+    pairs = F.zip_with(_run(hashes, 0, 1), _run(hashes, 1, 1), lambda x, y: F.xxhash64(x, y))
+    return F.aggregate(pairs, F.aggregate(hashes, F.lit(0.0), add), add)
 
 
 def _held(df: DataFrame, **columns: Column) -> DataFrame:
@@ -55,9 +61,12 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: st
         .orderBy(F.xxhash64("_id"), "_id").limit(most).withColumn("_trusted", F.lit(1))
     )
     tokens = _held(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")), hashes=_token_hashes(F.col("_text")))
+    after = F.get("hashes", F.col("_at") + 1)
     counts = (
         tokens.join(F.broadcast(ids), "_id", "left")
-        .select("_trusted", F.explode(_buckets(F.col("hashes"))).alias("bucket"))
+        .select("_trusted", "hashes", F.posexplode("hashes").alias("_at", "_hash"))
+        .select("_trusted", F.explode(F.array(_bucket(F.col("_hash")), F.when(after.isNotNull(), _bucket(F.xxhash64("_hash", after))))).alias("bucket"))
+        .where(F.col("bucket").isNotNull())
         .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("t"))
     )
     filled = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
@@ -72,22 +81,21 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: st
 
 def text_statistics(words: Column, text: Column) -> dict[str, Column]:
     """Counts over a text and the array of its words (see :func:`score_quality`)."""
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.array_remove(F.split(text, "\n"), "")
+    filled = F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    repeats = F.when(F.size(F.array_distinct(lines)) < F.size(lines), F.size(filled) - F.size(F.array_distinct(filled)))
     return {
         "n_words": F.size(words).cast("long"),
-        "word_chars": F.aggregate(words, F.lit(0), lambda total, w: total + F.length(w)).cast("long"),
+        "word_chars": F.length(F.concat_ws("", words)).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+        "n_dup_lines": F.coalesce(repeats, F.lit(0)).cast("long"),
     }
 
 
 def _window_hashes(hashes: Column) -> Column:
     """A hash of every window of ``WINDOW`` neighbouring word hashes."""
-    count = F.size(hashes) - (WINDOW - 1)
-    windows = F.transform(
-        F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda i: F.xxhash64(*[F.get(hashes, i + (k - 1)) for k in range(WINDOW)])
-    )
-    return F.when(count > 0, windows).otherwise(F.array().cast("array<long>"))
+    windows = F.arrays_zip(*[_run(hashes, k, WINDOW - 1).alias(f"w{k}") for k in range(WINDOW)])
+    return F.transform(windows, lambda w: F.xxhash64(w))
 
 
 def _sorted_if_repeated(windows: Column) -> Column:
@@ -143,10 +151,9 @@ def _scored(rows: DataFrame, weights: Column, least_score: float) -> DataFrame:
         words=F.regexp_extract_all(F.col("_text"), F.lit(WORD), F.lit(0)), hashes=_token_hashes(F.col("_text")),
     )
     rows = _held(rows, word_hashes=F.transform("words", lambda w: F.xxhash64(w)))
-    rows = _held(rows, placed=_sorted_if_repeated(_window_hashes(F.col("word_hashes"))))
-    mean = F.aggregate(
-        _buckets(F.col("hashes")), F.lit(0.0), lambda total, b: total + F.get(weights, b)
-    ) / F.greatest(2 * F.size("hashes") - 1, F.lit(1))
+    rows = _held(rows, windows=_window_hashes(F.col("word_hashes")))
+    rows = _held(rows, placed=_sorted_if_repeated(F.col("windows")))
+    mean = _total_weight(F.col("hashes"), weights) / F.greatest(2 * F.size("hashes") - 1, F.lit(1))
     stats = text_statistics(F.col("words"), F.col("_text"))
     out = rows.select(
         "_row", *[c.alias(n) for n, c in stats.items()], _repeated_words(F.col("placed")).cast("long").alias("n_repeat_words"), mean.alias("score")

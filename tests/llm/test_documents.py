@@ -95,6 +95,12 @@ def test_statistics_match_plain_python(docs, spark):
     assert kept == {i for i, r in found.items() if r.kept} and kept
 
 
+def test_word_windows_are_hashed_once(docs):
+    scored = quality.score_quality(docs, docs.where("doc_id < 40").select("doc_id"))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("arrays_zip(") == 1
+
+
 def test_likelihood_parts_clean_from_junk(spark):
     rng = random.Random(5)
     words = ["river", "stone", "walks", "under", "green", "light", "often", "house", "small", "bread"]
