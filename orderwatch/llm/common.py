@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from orderwatch.session import work_dir
 
@@ -13,6 +16,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 HOT_SHARE = 256
 #: Keys with no more rows than this are never split.
 LEAST_CHUNK = 2000
+#: Entries of the sketch that finds hot keys; enough that none of them is missed.
+SKETCH_SIZE = 2048
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -30,18 +35,19 @@ def spread_join(many: DataFrame, one: DataFrame, key: str, by: str, how: str = "
 
     A key that holds more than ``1 / HOT_SHARE`` of the rows of ``many`` is dealt
     over several tasks by the hash of column ``by``; its row of ``one`` is repeated
-    once for each.  At most ``HOT_SHARE`` keys can be that frequent, so the list of
-    them is small enough to broadcast at any size of input.  The keys are counted in
-    ``counted``, by default ``many`` itself, which is then read twice and should be a
-    stored table or cheap.  Null keys match nothing.
+    once for each.  At most ``HOT_SHARE`` keys can be that frequent, so they are found
+    at once with a small sketch; without any this is a plain join.  The keys are
+    counted in ``counted``, by default ``many`` itself, which is then read twice and
+    should be a stored table or cheap.  Null keys match nothing.
     """
-    counts = (many if counted is None else counted).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    chunk = counts.agg(F.greatest(F.sum("_n") / HOT_SHARE, F.lit(LEAST_CHUNK))).scalar()
-    hot = F.broadcast(
-        counts.withColumn("_chunk", chunk)
-        .where(F.col("_n") > F.col("_chunk"))
-        .select(key, F.ceil(F.col("_n") / F.col("_chunk")).cast("int").alias("_parts"))
-    )
+    keys = many if counted is None else counted
+    total, top = keys.agg(F.count(F.lit(1)), F.call_function("approx_top_k", F.col(key), F.lit(HOT_SHARE), F.lit(SKETCH_SIZE))).first()
+    chunk = max(total / HOT_SHARE, LEAST_CHUNK)
+    frequent = [(r["item"], math.ceil(r["count"] / chunk)) for r in top if r["count"] > chunk]
+    if not frequent:
+        return many.join(one, key, how)
+    schema = StructType([StructField(key, keys.schema[key].dataType), StructField("_parts", IntegerType())])
+    hot = F.broadcast(many.sparkSession.createDataFrame([f for f in frequent if f[0] is not None], schema))
     parts = F.when(F.col(key).isNull(), HOT_SHARE).otherwise(F.coalesce("_parts", F.lit(1)))
     left = many.join(hot, key, "left").withColumn("_slot", F.pmod(F.xxhash64(by), parts).cast("int")).drop("_parts")
     right = one.join(hot, key, "left").withColumn("_slot", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")

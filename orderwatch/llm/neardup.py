@@ -194,7 +194,8 @@ def near_duplicates(
 
     rest = stored(_open_pairs(members, profiles, labels, percent), "open-pairs")
     more = _confirmed(rest, sets, percent)
-    groups = connected_components(links.unionByName(more))
+    # Earlier components stand for their links, so only new ones cost further steps.
+    groups = connected_components(labels.toDF("a", "b").unionByName(more))
 
     found = (
         classes.join(groups.withColumnRenamed("node", "id"), "id", "left")

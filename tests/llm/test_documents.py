@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderwatch.llm import language, mixing, neardup, packing, quality, sharding, token_counts
+from orderwatch.llm.common import spread_join
 from orderwatch.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copies string, size string, id string, _id string"
@@ -78,6 +79,18 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
 
 
+def test_only_hot_keys_are_dealt_over_tasks(spark):
+    one = spark.createDataFrame([(i, f"v{i}") for i in range(50)], "k long, v string")
+    even = spark.range(5000).select((F.col("id") % 60).alias("k"), "id")
+    hot = even.withColumn("k", F.when(F.col("id") % 3 > 0, 7).when(F.col("id") % 6 > 0, F.col("k")))
+    for many, slots in ((even, False), (hot, True)):
+        for how in ("inner", "left"):
+            found = spread_join(many, one, "k", "id", how)
+            assert ("_slot" in found._jdf.queryExecution().analyzed().toString()) == slots
+            plain = many.join(one, "k", how)
+            assert found.columns == plain.columns and sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+
+
 def test_statistics_match_plain_python(docs, spark):
     trusted = docs.where("doc_id < 40").select("doc_id")
     found = {r.doc_id: r for r in quality.score_quality(docs, trusted).collect()}
