@@ -228,6 +228,34 @@ def test_new_words_of_letters_are_encoded_in_short_texts():
     assert max(len(t.split()) for t in given) <= 100
 
 
+def test_words_that_repeat_are_looked_up_once():
+    import os
+
+    class Counting(dict):
+        asked = 0
+
+        def get(self, *found):
+            self.asked += 1
+            return super().get(*found)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokens = packing.WordTokens(file.read())
+    tokens.codes = Counting()
+    texts = ["one two, three two."] * 50
+    assert [x.tolist() for x in tokens.encode(texts)] == [tokens.tokenizer.encode(t).ids for t in texts]
+    assert tokens.codes.asked <= 5
+
+
+def test_marks_after_letters_that_decompose_have_the_tokens_of_the_whole_word():
+    """Made-up words; the first one's last letter becomes a letter and a sign, which joins the marks after it."""
+    import os
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokens = packing.WordTokens(file.read())
+    texts = ["a\u0958. b", "\u00e9t\u00e9, \u0416!"]
+    assert [x.tolist() for x in tokens.encode(texts)] == [tokens.tokenizer.encode(t).ids for t in texts]
+
+
 def test_related_documents_meet_across_shards(spark, monkeypatch):
     """Made-up texts on 40 topics, far more than one shard holds."""
     monkeypatch.setattr(packing, "SHARD_BYTES", 10_000)
